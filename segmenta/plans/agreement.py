@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from segmenta.functions.labels import COARSE_ROLE_NAMES, COARSE_ROLES, FINE_ROLES, FIXED_ROLE_PAIRING, label_role
 from segmenta.operators import agreement as agr
 from segmenta.operators import reports as rep
-from segmenta.plans.reports import role_group_rows
+from segmenta.plans import duckdb_text as _sql
+from segmenta.plans.reports import _SELECT_RECODED, role_group_rows
 from segmenta.plans.segmentation import CardSegments, load_segments
 from segmenta.sources.csv import read_csv, write_csv
 from segmenta.sources.tables import work_dir
@@ -91,3 +92,45 @@ def role_recall_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     distribution_back = read_csv(spark, f"{out_dir}/correct_position",
                                  "role_group int, position string, count bigint, percentage double")
     return role_recall(contingency_back, distribution_back)
+
+
+# Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
+
+_GROUP_ROWS = (
+    f", g AS (SELECT DISTINCT {_SELECT_RECODED}, {_sql.role_sql('position')} AS role_group FROM player_cards "
+    f"WHERE {_sql.role_sql('position')} IS NOT NULL), "
+    "dist AS (SELECT role_group, position, count(*) AS total FROM g GROUP BY ALL), "
+    "rc AS (SELECT role_group, prediction, count(*) AS n FROM report WHERE role_group IS NOT NULL GROUP BY ALL), "
+    "pair AS (SELECT role_group, arg_max(prediction, (n, -prediction)) AS cluster FROM rc GROUP BY role_group), "
+    "cells AS (SELECT prediction, position, count(*) AS matched FROM report GROUP BY ALL), "
+    "mcc AS (SELECT d.role_group, d.position, d.total, p.cluster, coalesce(c.matched, 0) AS matched FROM dist d "
+    "LEFT JOIN pair p ON p.role_group = d.role_group LEFT JOIN cells c ON c.prediction = p.cluster "
+    "AND c.position = d.position) ")
+
+MATCH_CLUSTER_COUNTS_SQL = _sql.with_segments(_GROUP_ROWS + "SELECT * FROM mcc")
+
+CLUSTER_AGREEMENT_SQL = _sql.with_segments(
+    _GROUP_ROWS + ", per AS (SELECT role_group, any_value(cluster) AS cluster, sum(matched) AS matched, "
+    "sum(total) AS role_size FROM mcc GROUP BY role_group), "
+    "sz AS (SELECT prediction, count(*) AS n FROM report GROUP BY prediction) "
+    "SELECT per.role_group, per.cluster, CAST(per.matched AS BIGINT) AS matched, CAST(per.role_size AS BIGINT) AS role_size, coalesce(sz.n, 0) AS cluster_size, "
+    "CASE WHEN per.role_size = 0 THEN NULL ELSE per.matched / per.role_size END AS recall, "
+    "CASE WHEN coalesce(sz.n, 0) = 0 THEN NULL ELSE per.matched / sz.n END AS precision "
+    "FROM per LEFT JOIN sz ON sz.prediction = per.cluster")
+
+CLUSTER_AGREEMENT_FINE_SQL = _sql.with_segments(
+    ", rc AS (SELECT fine_group AS role_group, prediction, count(*) AS n FROM report WHERE fine_group IS NOT NULL "
+    "GROUP BY ALL), pair AS (SELECT role_group, arg_max(prediction, (n, -prediction)) AS cluster, sum(n) AS role_size "
+    "FROM rc GROUP BY role_group) SELECT p.role_group, p.cluster, coalesce(r.n, 0) AS matched, CAST(p.role_size AS BIGINT) AS role_size, "
+    "coalesce(r.n, 0) / p.role_size AS recall FROM pair p LEFT JOIN rc r ON r.role_group = p.role_group "
+    "AND r.prediction = p.cluster")
+
+ROLE_RECALL_JOB_SQL = _sql.with_segments(
+    _GROUP_ROWS + ", roles AS (SELECT * FROM (VALUES ('goalkeepers', 0, 1), ('defenders', 1, 3), "
+    "('midfielders', 2, 2), ('attackers', 3, 0)) v(role, role_group, cluster)), "
+    "m AS (SELECT role_group, prediction, count(*) AS n FROM report WHERE role_group IS NOT NULL GROUP BY ALL), "
+    "sz AS (SELECT role_group, sum(total) AS role_size FROM dist GROUP BY role_group) "
+    "SELECT r.role, CAST(r.cluster AS INTEGER) AS cluster, coalesce(m.n, 0) AS matched, CAST(coalesce(sz.role_size, 0) AS BIGINT) AS role_size, "
+    "CASE WHEN coalesce(sz.role_size, 0) = 0 THEN NULL ELSE coalesce(m.n, 0) / sz.role_size END AS recall "
+    "FROM roles r LEFT JOIN m ON m.role_group = r.role_group AND m.prediction = r.cluster "
+    "LEFT JOIN sz ON sz.role_group = r.role_group")

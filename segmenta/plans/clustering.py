@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from segmenta.functions.vectors import complete_features, with_assignment
 from segmenta.operators import kmeans as km
 from segmenta.operators.latest import latest_per_key
+from segmenta.plans import duckdb_text as _sql
 from segmenta.plans.segmentation import CardSegments, load_segments, reproducible_fits
 from segmenta.schema import CARD_ID, OUTFIELD_SKILLS, TEAM_STYLE_FEATURES
 from segmenta.sources.tables import read_table
@@ -210,3 +211,97 @@ def cluster_single_column(spark: SparkSession, base_dir: str, column: str = "bui
     fit = reproducible_fits(km.fit_rows(attrs, "team_attr_id", [column]), "team_attr_id", [column], [k])[k]
     rows = [(i, float(c[0]), int(fit.sizes[i]), fit.silhouette) for i, c in enumerate(fit.centres)]
     return spark.createDataFrame(rows, "prediction int, center double, size bigint, silhouette double")
+
+
+# Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
+
+_CENTRE_LIST = "[" + ", ".join(f"c.{f}" for f in OUTFIELD_SKILLS) + "]"
+
+KMEANS_FIT_REPRODUCIBLE_SQL = _sql.with_fit(
+    f"SELECT c.c AS prediction, any_value({_CENTRE_LIST}) AS center, count(a.rid) AS size FROM centres c "
+    "LEFT JOIN assign a ON a.k = c.k AND a.prediction = c.c GROUP BY c.c",
+    "player_cards", CARD_ID, OUTFIELD_SKILLS, [4])
+
+KMEANS_ASSIGN_SQL = _sql.with_fit(
+    "SELECT f.card_id, a.prediction FROM fit f JOIN assign a ON a.rid = f.rid",
+    "player_cards", CARD_ID, OUTFIELD_SKILLS, [4])
+
+DISTANCE_TO_CENTER_SQL = _sql.with_fit(
+    "SELECT f.card_id, a.prediction, a.distance AS distance_from_center FROM fit f JOIN assign a ON a.rid = f.rid",
+    "player_cards", CARD_ID, OUTFIELD_SKILLS, [4])
+
+CLUSTER_MEMBERS_SQL = _sql.with_fit(
+    "SELECT f.card_id, a.prediction FROM fit f JOIN assign a ON a.rid = f.rid WHERE a.prediction = 1",
+    "player_cards", CARD_ID, OUTFIELD_SKILLS, [4])
+
+CLUSTER_CENTERS_SQL = _sql.with_fit(
+    "SELECT c AS prediction, feature, value FROM (UNPIVOT (SELECT * EXCLUDE (k) FROM centres) ON "
+    + ", ".join(OUTFIELD_SKILLS) + " INTO NAME feature VALUE value)",
+    "player_cards", CARD_ID, OUTFIELD_SKILLS, [4])
+
+WSS_SQL = _sql.with_fit(
+    "SELECT 4 AS k, sum(distance) AS wss FROM assign",
+    "player_cards", CARD_ID, OUTFIELD_SKILLS, [4])
+
+SILHOUETTE_SQL = _sql.with_fit(
+    "SELECT k, silhouette FROM sil",
+    "player_cards", CARD_ID, OUTFIELD_SKILLS, [4], silhouette=True)
+
+SILHOUETTE_PER_CLUSTER_SQL = _sql.with_fit(
+    "SELECT own AS prediction, count(*) AS size, avg(s) AS silhouette FROM srow GROUP BY own",
+    "player_cards", CARD_ID, OUTFIELD_SKILLS, [4], silhouette=True)
+
+KMEANS_SWEEP_SQL = _sql.with_fit(
+    "SELECT c.k, c.c AS prediction, count(a.rid) AS size FROM centres c "
+    "LEFT JOIN assign a ON a.k = c.k AND a.prediction = c.c GROUP BY c.k, c.c",
+    "player_cards", CARD_ID, OUTFIELD_SKILLS, SWEEP_KS)
+
+BEST_K_BY_SILHOUETTE_SQL = _sql.with_fit(
+    "SELECT s.k, s.silhouette, w.wss FROM sil s JOIN (SELECT k, sum(distance) AS wss FROM assign GROUP BY k) w "
+    "ON w.k = s.k WHERE s.silhouette IS NOT NULL ORDER BY s.silhouette DESC, s.k LIMIT 1",
+    "player_cards", CARD_ID, OUTFIELD_SKILLS, SWEEP_KS, silhouette=True)
+
+SUBCLUSTER_SQL = (
+    "WITH " + _sql.lloyd_ctes("player_cards", CARD_ID, OUTFIELD_SKILLS, [4]) + ",\n"
+    + _sql.lloyd_ctes("(SELECT f.* EXCLUDE (rid) FROM fit f JOIN assign a ON a.rid = f.rid WHERE a.prediction = 1)",
+                      CARD_ID, OUTFIELD_SKILLS, [7], prefix="sub_")
+    + "\nSELECT f.card_id, 1 AS old_prediction, a.prediction FROM sub_fit f JOIN sub_assign a ON a.rid = f.rid"
+)
+
+CLUSTER_SINGLE_COLUMN_SQL = _sql.with_fit(
+    "SELECT c.c AS prediction, c.build_up_play_speed AS center, count(a.rid) AS size, "
+    "any_value((SELECT silhouette FROM sil)) AS silhouette FROM centres c "
+    "LEFT JOIN assign a ON a.k = c.k AND a.prediction = c.c GROUP BY c.c, c.build_up_play_speed",
+    "team_attributes", "team_attr_id", ["build_up_play_speed"], [5], silhouette=True)
+
+_LATEST_TEAM_ATTRIBUTES = (
+    "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY team_id "
+    "ORDER BY recorded_at DESC, team_attr_id DESC) AS rn FROM team_attributes) WHERE rn = 1)"
+)
+
+TEAM_STYLE_SEGMENTS_SQL = _sql.with_fit(
+    "SELECT f.team_id, a.prediction FROM fit f JOIN assign a ON a.rid = f.rid",
+    _LATEST_TEAM_ATTRIBUTES, "team_id", TEAM_STYLE_FEATURES, [4])
+
+_CURRENT_CARDS = (
+    "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY player_id "
+    "ORDER BY updated_at DESC, card_id DESC) AS rn FROM player_cards WHERE player_id IS NOT NULL) WHERE rn = 1)"
+)
+
+CURRENT_CARD_SEGMENTS_SQL = _sql.with_fit(
+    "SELECT f.player_id, f.card_id, a.prediction FROM fit f JOIN assign a ON a.rid = f.rid",
+    _CURRENT_CARDS, CARD_ID, OUTFIELD_SKILLS, [4])
+
+CLUSTER_SIZE_SUMMARY_SQL = _sql.with_segments(
+    "SELECT c.c AS prediction, (SELECT count(*) FROM assign a WHERE a.prediction = c.c) AS fit_rows, "
+    "(SELECT count(*) FROM report r WHERE r.prediction = c.c) AS report_rows, "
+    "(SELECT count(*) FROM report r WHERE r.prediction = c.c) * 100 / (SELECT count(*) FROM report) AS percentage "
+    "FROM centres c")
+
+SEGMENT_MIGRATION_BETWEEN_EDITIONS_SQL = _sql.with_segments(
+    "SELECT a.prediction AS from_cluster, b.prediction AS to_cluster, count(*) AS players FROM "
+    "(SELECT * FROM (SELECT player_id, prediction, row_number() OVER (PARTITION BY player_id "
+    " ORDER BY updated_at DESC, card_id DESC) AS rn FROM assigned WHERE edition = 2024) WHERE rn = 1) a JOIN "
+    "(SELECT * FROM (SELECT player_id, prediction, row_number() OVER (PARTITION BY player_id "
+    " ORDER BY updated_at DESC, card_id DESC) AS rn FROM assigned WHERE edition = 2025) WHERE rn = 1) b "
+    "ON a.player_id = b.player_id GROUP BY ALL")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.vectors import complete_features
 from segmenta.operators.scaling import Components, covariance, fit_scaling, principal_components
+from segmenta.plans import duckdb_text as _sql
 from segmenta.plans.reports import export_rows
 from segmenta.plans.segmentation import load_segments
 from segmenta.schema import ALL_SKILLS, WINE_VIEW_FEATURES
@@ -71,3 +72,32 @@ def class_feature_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardised wine measurements in long form: one line per sample and feature, with its type."""
     wide = wine_parallel_coordinates_job(spark, base_dir)
     return wide.unpivot(["wine_id", "wine_type"], WINE_VIEW_FEATURES, "feature", "z")
+
+
+# Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
+
+def _z_sql(col: str, stats: str = "st") -> str:
+    return (f"CASE WHEN {col} IS NULL THEN NULL WHEN {stats}.s_{col} = 0 THEN 0.0 "
+            f"ELSE (CAST({col} AS DOUBLE) - {stats}.m_{col}) / {stats}.s_{col} END")
+
+
+_EXPORT = (
+    ", x AS (SELECT player_name, prediction, " + ", ".join(ALL_SKILLS) + " FROM report WHERE "
+    + _sql.complete_sql(ALL_SKILLS) + "), st AS (SELECT "
+    + ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}, stddev_pop(CAST({c} AS DOUBLE)) AS s_{c}" for c in ALL_SKILLS)
+    + " FROM x) ")
+
+STANDARDIZE_SQL = _sql.with_segments(
+    _EXPORT + "SELECT player_name, prediction, [" + ", ".join(_z_sql(c) for c in ALL_SKILLS) + "] AS z FROM x, st")
+
+_WINE_STATS = (
+    "WITH st AS (SELECT " + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in WINE_VIEW_FEATURES)
+    + " FROM wine_samples) ")
+
+WINE_PARALLEL_COORDINATES_JOB_SQL = (
+    _WINE_STATS + "SELECT wine_id, wine_type, " + ", ".join(f"{_z_sql(c)} AS {c}" for c in WINE_VIEW_FEATURES)
+    + " FROM wine_samples, st")
+
+CLASS_FEATURE_LINES_SQL = (
+    _WINE_STATS + "SELECT wine_id, wine_type, unnest([" + ", ".join(_sql.quote(c) for c in WINE_VIEW_FEATURES)
+    + "]) AS feature, unnest([" + ", ".join(_z_sql(c) for c in WINE_VIEW_FEATURES) + "]) AS z FROM wine_samples, st")

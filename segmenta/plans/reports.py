@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.labels import COARSE_ROLES, FINE_ROLES, recode_label, role_group
 from segmenta.operators import reports as rep
+from segmenta.plans import duckdb_text as _sql
 from segmenta.plans.segmentation import CardSegments, load_segments
 from segmenta.schema import ALL_SKILLS, CARD_COLUMNS, CARD_ID
 from segmenta.sources.tables import read_table
@@ -160,3 +161,73 @@ def cluster_physique_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.select("prediction", "rows",
                       F.try_divide("h_sum", "h_n").alias("mean_height_cm"),
                       F.try_divide("w_sum", "w_n").alias("mean_weight_kg"))
+
+
+# Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
+
+_RECODE = _sql.recode_sql("position")
+_SELECT_RECODED = ", ".join(_RECODE + " AS position" if c == "position" else c for c in CARD_COLUMNS)
+
+RECODE_LABELS_SQL = f"SELECT card_id, position, {_RECODE} AS label FROM player_cards"
+
+ROLE_GROUPS_COARSE_SQL = (
+    f"SELECT card_id, position, role_group FROM (SELECT card_id, position, {_sql.role_sql('position')} AS role_group "
+    "FROM player_cards) WHERE role_group IS NOT NULL")
+
+ROLE_GROUPS_FINE_SQL = (
+    f"SELECT card_id, position, role_group FROM (SELECT card_id, position, {_sql.fine_role_sql('position')} "
+    "AS role_group FROM player_cards) WHERE role_group IS NOT NULL")
+
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT {_SELECT_RECODED} FROM player_cards"
+
+GROUP_DISTRIBUTION_SQL = (
+    f"WITH g AS (SELECT DISTINCT {_SELECT_RECODED}, {_sql.role_sql('position')} AS role_group FROM player_cards "
+    f"WHERE {_sql.role_sql('position')} IS NOT NULL), c AS (SELECT role_group, position, count(*) AS count FROM g "
+    "GROUP BY ALL) SELECT role_group, position, count, count * 100 / sum(count) OVER (PARTITION BY role_group) "
+    "AS percentage FROM c")
+
+PERCENT_OF_TOTAL_SQL = (
+    "WITH c AS (SELECT edition, nationality, count(*) AS count FROM player_cards GROUP BY ALL) "
+    "SELECT edition, nationality, count, count * 100 / sum(count) OVER (PARTITION BY edition) AS percentage FROM c")
+
+CATEGORY_DISTRIBUTION_SQL = _sql.with_segments(
+    ", c AS (SELECT position, count(*) AS count FROM report GROUP BY position) "
+    "SELECT position, count, count * 100 / sum(count) OVER () AS percentage FROM c")
+
+_CONTINGENCY = (
+    ", c AS (SELECT prediction, position, count(*) AS count FROM report GROUP BY ALL), "
+    "t AS (SELECT prediction, position, count, count * 100 / sum(count) OVER () AS percentage FROM c) ")
+
+CLUSTER_CONTINGENCY_SQL = _sql.with_segments(_CONTINGENCY + "SELECT * FROM t")
+
+CLUSTER_PROFILE_SQL = _sql.with_segments(
+    _CONTINGENCY + "SELECT *, CAST(row_number() OVER (ORDER BY percentage DESC, position) AS INTEGER) AS rank "
+    f"FROM t WHERE prediction = {PROFILE_CLUSTER}")
+
+CONTINGENCY_SORTED_SQL = _sql.with_segments(
+    _CONTINGENCY + "SELECT *, CAST(row_number() OVER (ORDER BY prediction DESC, position) AS INTEGER) AS rank FROM t")
+
+_TOP_N = (
+    "SELECT player_name, overall, position, prediction, distance_from_center, rank FROM (SELECT *, "
+    "CAST(row_number() OVER (PARTITION BY prediction ORDER BY distance_from_center {order}, card_id) AS INTEGER) AS rank "
+    "FROM report) WHERE rank <= " + str(REPORT_TOP_N))
+
+CLUSTER_TOP_N_SQL = _sql.with_segments(_TOP_N.format(order="DESC"))
+
+CLUSTER_TOP_N_NEAREST_SQL = _sql.with_segments(_TOP_N.format(order="ASC"))
+
+CLUSTER_SKILL_MEANS_SQL = _sql.with_segments(
+    "SELECT prediction, feature, avg(CAST(value AS DOUBLE)) AS mean_value, count(value) AS rows FROM "
+    "(SELECT prediction, unnest([" + ", ".join(_sql.quote(c) for c in ALL_SKILLS) + "]) AS feature, "
+    "unnest([" + ", ".join(ALL_SKILLS) + "]) AS value FROM report) GROUP BY prediction, feature")
+
+CLUSTER_CLUB_MIX_SQL = _sql.with_segments(
+    ", c AS (SELECT club_id, prediction, count(*) AS count FROM report WHERE club_id IS NOT NULL GROUP BY ALL) "
+    "SELECT c.club_id, t.team_name, c.prediction, c.count, "
+    "c.count * 100 / sum(c.count) OVER (PARTITION BY c.club_id) AS percentage "
+    "FROM c LEFT JOIN teams t ON t.team_id = c.club_id")
+
+CLUSTER_PHYSIQUE_PROFILE_SQL = _sql.with_segments(
+    "SELECT r.prediction, count(*) AS rows, avg(b.height_cm) AS mean_height_cm, "
+    "avg(CAST(b.weight_kg AS DOUBLE)) AS mean_weight_kg FROM report r JOIN player_bio b ON b.player_id = r.player_id "
+    "GROUP BY r.prediction")
