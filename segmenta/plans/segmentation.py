@@ -28,7 +28,7 @@ _FITS: "OrderedDict[tuple, dict[int, ClusterFit]]" = OrderedDict()
 _FITS_KEPT = 32
 
 
-def _fingerprint(df: DataFrame) -> tuple | None:
+def input_fingerprint(df: DataFrame) -> tuple | None:
     """Identity of a DataFrame's plan and local input files, or None when it cannot be pinned down."""
     files = []
     for path in sorted(df.inputFiles()):
@@ -50,7 +50,7 @@ def reproducible_fits(df: DataFrame, id_col: str, features: Sequence[str], ks: S
     local files reuses the k x d centres instead of refitting. Inputs whose files cannot be
     checked are always refitted.
     """
-    key = _fingerprint(df)
+    key = input_fingerprint(df)
     if key is not None:
         key = key + (id_col, tuple(features), tuple(sorted(ks)), rounds)
         if key in _FITS:
