@@ -10,7 +10,8 @@ from segmenta.operators import reports as rep
 from segmenta.plans import duckdb_text as _sql
 from segmenta.plans.segmentation import CardSegments, load_segments
 from segmenta.schema import ALL_SKILLS, CARD_COLUMNS, CARD_ID
-from segmenta.sources.tables import read_table
+from segmenta.sources.csv import read_csv, write_csv
+from segmenta.sources.tables import read_table, work_dir
 
 REPORT_TOP_N = 10
 PROFILE_CLUSTER = 3
@@ -114,6 +115,16 @@ def export_rows(seg: CardSegments) -> DataFrame:
     return seg.report_rows().select(*EXPORT_COLUMNS)
 
 
+EXPORT_SCHEMA = "player_name string, " + ", ".join(f"{c} int" for c in ALL_SKILLS) + ", prediction int"
+
+
+def labelled_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each report row's name, 40 skills and cluster id as one header CSV file; return it read back."""
+    out_dir = out_dir or work_dir(spark, "labelled_export")
+    write_csv(export_rows(load_segments(spark, base_dir)), out_dir, single_file=True)
+    return read_csv(spark, out_dir, EXPORT_SCHEMA)
+
+
 def cluster_skill_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean of every skill per cluster over report rows, with the number of values averaged."""
     rows = load_segments(spark, base_dir).report_rows()
@@ -231,3 +242,5 @@ CLUSTER_PHYSIQUE_PROFILE_SQL = _sql.with_segments(
     "SELECT r.prediction, count(*) AS rows, avg(b.height_cm) AS mean_height_cm, "
     "avg(CAST(b.weight_kg AS DOUBLE)) AS mean_weight_kg FROM report r JOIN player_bio b ON b.player_id = r.player_id "
     "GROUP BY r.prediction")
+
+LABELLED_EXPORT_SQL = _sql.with_segments("SELECT player_name, " + ", ".join(ALL_SKILLS) + ", prediction FROM report")
