@@ -111,6 +111,41 @@ def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return out
 
 
+def _gathered_distances(x: np.ndarray, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Squared distance from each row to its chosen centre, summed in feature order."""
+    picked = centres[chosen]
+    out = np.zeros(x.shape[0])
+    for j in range(x.shape[1]):
+        diff = x[:, j] - picked[:, j]
+        out += diff * diff
+    return out
+
+
+# Bound on the rounding error of |x|^2 - 2 x.c + |c|^2 relative to (|x| + |c|)^2, with a wide margin.
+_EXPANSION_TOLERANCE = 1e-13
+
+
+def _nearest(x: np.ndarray, norms: np.ndarray, centres: np.ndarray, cross: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of each row (ties to the lowest id) and its exact squared distance.
+
+    A matrix product ranks the centres; only the centres within the product's rounding
+    error of the best one are compared with exact feature-order sums, so the choice is
+    exactly that of the feature-order distances.
+    """
+    c_norms = np.einsum("ij,ij->i", centres, centres)
+    approx = norms[:, None] - 2.0 * cross + c_norms[None, :]
+    best = approx.min(axis=1)
+    tol = _EXPANSION_TOLERANCE * (np.sqrt(norms) + np.sqrt(c_norms.max())) ** 2 + 1e-300
+    candidates = approx <= (best + 2.0 * tol)[:, None]
+    chosen = candidates.argmax(axis=1)
+    several = np.nonzero(candidates.sum(axis=1) > 1)[0]
+    if several.size:
+        exact = _squared_distances(x[several], centres)
+        exact = np.where(candidates[several], exact, np.inf)
+        chosen[several] = exact.argmin(axis=1)
+    return chosen, _gathered_distances(x, centres, chosen)
+
+
 def _stats_schema(d: int) -> str:
     return "k int, cluster int, n long, wss double, sq double, " + ", ".join(f"s{j} double" for j in range(d))
 
@@ -130,18 +165,18 @@ def _stats_task(centre_sets: list[tuple[int, np.ndarray]], features: list[str]):
             if pdf.empty:
                 continue
             x = pdf[features].to_numpy(dtype=np.float64)
-            dist = _squared_distances(x, stacked)
             norms = np.einsum("ij,ij->i", x, x)
+            cross = x @ stacked.T
             for i, (_, centres) in enumerate(centre_sets):
                 m = centres.shape[0]
-                block = dist[:, offsets[i] : offsets[i + 1]]
-                nearest = block.argmin(axis=1)
+                nearest, dist = _nearest(x, norms, centres, cross[:, offsets[i] : offsets[i + 1]])
                 counts, wss, sq, sums = acc[i]
                 counts += np.bincount(nearest, minlength=m)
-                wss += np.bincount(nearest, weights=block[np.arange(len(nearest)), nearest], minlength=m)
+                wss += np.bincount(nearest, weights=dist, minlength=m)
                 sq += np.bincount(nearest, weights=norms, minlength=m)
-                for j in range(d):
-                    sums[:, j] += np.bincount(nearest, weights=x[:, j], minlength=m)
+                onehot = np.zeros((x.shape[0], m))
+                onehot[np.arange(x.shape[0]), nearest] = 1.0
+                sums += onehot.T @ x
         rows = []
         for (k, _), (counts, wss, sq, sums) in zip(centre_sets, acc):
             for c in np.nonzero(counts)[0]:
@@ -199,10 +234,12 @@ def _silhouette_task(sets: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, n
                 continue
             x = pdf[features].to_numpy(dtype=np.float64)
             idx = np.arange(x.shape[0])
+            norms = np.einsum("ij,ij->i", x, x)
             for i, (_, centres, mu, spread, sizes) in enumerate(sets):
-                own = _squared_distances(x, centres).argmin(axis=1)
+                own, _ = _nearest(x, norms, centres, x @ centres.T)
                 nonempty = sizes > 0
-                mean_d = _squared_distances(x, mu) + spread[None, :]
+                mu_norms = np.einsum("ij,ij->i", mu, mu)
+                mean_d = np.maximum(norms[:, None] - 2.0 * (x @ mu.T) + mu_norms[None, :], 0.0) + spread[None, :]
                 n_own = sizes[own].astype(np.float64)
                 with np.errstate(divide="ignore", invalid="ignore"):
                     a = mean_d[idx, own] * n_own / (n_own - 1.0)
@@ -262,13 +299,13 @@ def _finish(fit: ClusterFit, st: _Stats, per_cluster: np.ndarray | None) -> Clus
     return fit
 
 
-def prepare(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Project the fit rows to their features and persist them for repeated passes.
+def prepare(df: DataFrame, features: Sequence[str], id_col: str | None = None) -> DataFrame:
+    """Project the fit rows to their features (and id) and persist them for repeated passes.
 
     Small inputs arrive in fewer partitions than the cluster has cores; they are spread
     round-robin so that every pass uses the whole cluster. Large inputs keep their splits.
     """
-    data = df.select(*features)
+    data = df.select(*([id_col] if id_col else []), *features)
     cores = df.sparkSession.sparkContext.defaultParallelism
     if data.rdd.getNumPartitions() < cores:
         data = data.repartition(cores)
@@ -290,12 +327,13 @@ def fit_reproducible(df: DataFrame, id_col: str, features: Sequence[str], ks: It
     started = time.perf_counter()
     initial = dict(initial or {})
     missing = [k for k in ks if k not in initial]
-    if missing:
-        base = start_centres(df, id_col, features, max(missing))
-        for k in missing:
-            initial[k] = base[:k]
-    data = prepare(df, features)
+    cached = prepare(df, features, id_col)
+    data = cached.select(*features)
     try:
+        if missing:
+            base = start_centres(cached, id_col, features, max(missing))
+            for k in missing:
+                initial[k] = base[:k]
         centres = {k: np.asarray(initial[k], dtype=np.float64) for k in ks if len(initial[k])}
         finals: dict[int, tuple[np.ndarray, _Stats]] = {}
         done_rounds = {k: 0 for k in ks}
@@ -331,7 +369,7 @@ def fit_reproducible(df: DataFrame, id_col: str, features: Sequence[str], ks: It
             out[k] = _finish(fit, st, per_cluster.get(k))
         return out
     finally:
-        data.unpersist()
+        cached.unpersist()
 
 
 def evaluate_centres(df: DataFrame, features: Sequence[str], centre_sets: dict[int, np.ndarray],

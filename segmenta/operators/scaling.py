@@ -1,20 +1,27 @@
 """Feature scaling and principal components on DataFrames.
 
 Means and population deviations come from one aggregation pass; the covariance of the
-standardised features from one more (d(d+1)/2 running averages). Only these d and d x d
+standardised features from one more (per-task cross-product matrices, summed). Only these d and d x d
 numbers reach the driver, where the d x d eigenproblem is solved with NumPy; the
 projections are native column expressions again.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
-from typing import Sequence
+from typing import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The partition task runs in Python workers; ship this module by value so that executors
+# without the package installed can run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class Scaling:
@@ -71,21 +78,47 @@ class Components:
         return out
 
 
+def _gram_task(d: int):
+    """Partition task: row count, feature sums and the d x d cross-product sums, as (index, value) rows."""
+
+    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = 0
+        sums = np.zeros(d)
+        gram = np.zeros((d, d))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf.to_numpy(dtype=np.float64)
+            n += x.shape[0]
+            sums += x.sum(axis=0)
+            gram += x.T @ x
+        values = np.concatenate([[float(n)], sums, gram.ravel()])
+        yield pd.DataFrame({"idx": np.arange(values.size, dtype=np.int32), "value": values})
+
+    return task
+
+
 def covariance(df: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Population covariance matrix of the feature columns (rows with nulls must be removed first)."""
+    """Population covariance matrix of the feature columns (rows with nulls must be removed first).
+
+    Each task adds up its rows' cross products with one matrix product; Spark sums the
+    per-task d x d partials, and only the d x d result reaches the driver.
+    """
     features = list(features)
     d = len(features)
-    cols = [F.col(c).cast("double") for c in features]
-    aggs = [F.avg(cols[i]).alias(f"m{i}") for i in range(d)]
-    aggs += [F.avg(cols[i] * cols[j]).alias(f"p{i}_{j}") for i in range(d) for j in range(i, d)]
-    row = df.agg(*aggs).collect()[0]
-    means = np.array([row[f"m{i}"] or 0.0 for i in range(d)])
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            v = (row[f"p{i}_{j}"] or 0.0) - means[i] * means[j]
-            cov[i, j] = cov[j, i] = v
-    return cov
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in features])
+    rows = data.mapInPandas(_gram_task(d), "idx int, value double").groupBy("idx") \
+        .agg(F.sum("value").alias("value")).collect()
+    values = np.zeros(1 + d + d * d)
+    for r in rows:
+        values[r["idx"]] = r["value"]
+    n = values[0]
+    if n == 0:
+        return np.zeros((d, d))
+    means = values[1 : 1 + d] / n
+    gram = values[1 + d :].reshape(d, d) / n
+    cov = gram - np.outer(means, means)
+    return (cov + cov.T) / 2.0
 
 
 def principal_components(cov: np.ndarray, features: Sequence[str], n: int = 3) -> Components:
