@@ -70,10 +70,12 @@ class ClusterFit:
 
 
 def fit_rows(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
-    """Rows whose features are all present, as (id, features cast to double)."""
-    return df.where(complete_features(df, features)).select(
-        F.col(id_col), *[F.col(c).cast("double").alias(c) for c in features]
-    )
+    """Rows whose features are all present, as (id, features).
+
+    Features keep their stored numeric types (integer skills cache at half the size of
+    doubles); every computation converts them to double.
+    """
+    return df.where(complete_features(df, features)).select(F.col(id_col), *[F.col(c) for c in features])
 
 
 def smallest_distinct_ids(df: DataFrame, id_col: str, n: int) -> list:

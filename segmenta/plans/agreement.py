@@ -16,7 +16,7 @@ from segmenta.sources.tables import work_dir
 
 
 def _coarse_matches(seg: CardSegments) -> tuple[DataFrame, DataFrame]:
-    rows = seg.report_rows(with_role=True).select("role_group", "position", "prediction")
+    rows = seg.report_rows(with_role=True, columns=["position"]).select("role_group", "position", "prediction")
     distribution = rep.group_distribution(role_group_rows(seg.cards))
     contingency = rep.cluster_contingency(rows)
     pairing = agr.majority_pairing(agr.role_cluster_counts(rows))
@@ -40,7 +40,7 @@ def cluster_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 def cluster_agreement_fine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recall of each of the twelve fine roles against the cluster holding most of its rows."""
     seg = load_segments(spark, base_dir)
-    rows = seg.report_rows(taxonomy=FINE_ROLES)
+    rows = seg.report_rows(taxonomy=FINE_ROLES, columns=["position"])
     counts = agr.role_cluster_counts(rows)
     pairing = agr.majority_pairing(counts)
     size = counts.groupBy("role_group").agg(F.sum("n").alias("role_size"))
@@ -83,7 +83,7 @@ def role_recall_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Write the contingency and role-group reports as CSV, read them back and report each role's recall."""
     out_dir = out_dir or work_dir(spark, "role_recall")
     seg = load_segments(spark, base_dir)
-    contingency = rep.cluster_contingency(seg.report_rows())
+    contingency = rep.cluster_contingency(seg.report_rows(columns=["position"]))
     distribution = rep.group_distribution(role_group_rows(seg.cards))
     write_csv(contingency, f"{out_dir}/cluster_count")
     write_csv(distribution, f"{out_dir}/correct_position")

@@ -144,7 +144,7 @@ def cluster_size_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cluster: fit rows (repeats included), de-duplicated report rows and their share."""
     seg = load_segments(spark, base_dir)
     sizes = spark.createDataFrame([(i, int(n)) for i, n in enumerate(seg.fit.sizes)], "prediction int, fit_rows bigint")
-    report = seg.report_rows().groupBy("prediction").agg(F.count(F.lit(1)).alias("report_rows"))
+    report = seg.report_rows(columns=[]).groupBy("prediction").agg(F.count(F.lit(1)).alias("report_rows"))
     out = sizes.join(report, "prediction", "left").fillna(0, ["report_rows"])
     total = F.sum("report_rows").over(Window.partitionBy())
     return out.select("prediction", "fit_rows", "report_rows",
@@ -154,7 +154,7 @@ def cluster_size_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_skill_medians_by_cluster(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median of each outfield skill per cluster, from mergeable quantile sketches."""
     seg = load_segments(spark, base_dir)
-    wide = seg.report_rows().groupBy("prediction").agg(
+    wide = seg.report_rows(columns=OUTFIELD_SKILLS).groupBy("prediction").agg(
         *[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c) for c in OUTFIELD_SKILLS]
     )
     return wide.unpivot(["prediction"], OUTFIELD_SKILLS, "feature", "median_value")

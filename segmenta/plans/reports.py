@@ -70,23 +70,23 @@ def percent_of_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report rows per position label with the label's share of all report rows."""
-    return rep.category_distribution(load_segments(spark, base_dir).report_rows())
+    return rep.category_distribution(load_segments(spark, base_dir).report_rows(columns=["position"]))
 
 
 def cluster_contingency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report rows per (cluster, label), each cell's share taken of the whole table."""
-    return rep.cluster_contingency(load_segments(spark, base_dir).report_rows())
+    return rep.cluster_contingency(load_segments(spark, base_dir).report_rows(columns=["position"]))
 
 
 def cluster_profile(spark: SparkSession, base_dir: str, cluster: int = PROFILE_CLUSTER) -> DataFrame:
     """One cluster's labels, largest share first; shares stay those of the whole table."""
-    contingency = rep.cluster_contingency(load_segments(spark, base_dir).report_rows())
+    contingency = rep.cluster_contingency(load_segments(spark, base_dir).report_rows(columns=["position"]))
     return rep.cluster_profile(contingency, cluster).select("prediction", "position", "count", "percentage", "rank")
 
 
 def contingency_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     """The contingency report numbered by cluster id descending, then label."""
-    contingency = rep.cluster_contingency(load_segments(spark, base_dir).report_rows())
+    contingency = rep.cluster_contingency(load_segments(spark, base_dir).report_rows(columns=["position"]))
     return rep.contingency_sorted(contingency).select("prediction", "position", "count", "percentage", "rank")
 
 
@@ -94,7 +94,8 @@ TOP_N_COLUMNS = ["player_name", "overall", "position", "prediction", "distance_f
 
 
 def top_n_rows(seg: CardSegments, n: int = REPORT_TOP_N, farthest: bool = True) -> DataFrame:
-    return rep.cluster_top_n(seg.report_rows(), n, farthest).select(*TOP_N_COLUMNS)
+    rows = seg.report_rows(columns=["player_name", "overall", "position"])
+    return rep.cluster_top_n(rows, n, farthest).select(*TOP_N_COLUMNS)
 
 
 def cluster_top_n(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ EXPORT_COLUMNS = ["player_name"] + ALL_SKILLS + ["prediction"]
 
 def export_rows(seg: CardSegments) -> DataFrame:
     """Name, the 40 skills as stored and the cluster id of each report row."""
-    return seg.report_rows().select(*EXPORT_COLUMNS)
+    return seg.report_rows(columns=EXPORT_COLUMNS[:-1]).select(*EXPORT_COLUMNS)
 
 
 EXPORT_SCHEMA = "player_name string, " + ", ".join(f"{c} int" for c in ALL_SKILLS) + ", prediction int"
@@ -127,7 +128,7 @@ def labelled_export(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def cluster_skill_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean of every skill per cluster over report rows, with the number of values averaged."""
-    rows = load_segments(spark, base_dir).report_rows()
+    rows = load_segments(spark, base_dir).report_rows(columns=ALL_SKILLS)
     aggs = []
     for c in ALL_SKILLS:
         aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"), F.count(c).alias(f"n_{c}")]
@@ -145,7 +146,7 @@ def cluster_club_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     Counts are aggregated per (club, cluster) before the join, so the join sees one row
     per cell; its strategy (broadcast or shuffle) is chosen at run time from real sizes.
     """
-    rows = load_segments(spark, base_dir).report_rows().where(F.col("club_id").isNotNull())
+    rows = load_segments(spark, base_dir).report_rows(columns=["club_id"]).where(F.col("club_id").isNotNull())
     counts = rep.frequency(rows, ["club_id", "prediction"], ["club_id"])
     teams = read_table(spark, base_dir, "teams").select(F.col("team_id").alias("club_id"), "team_name")
     return counts.join(teams, "club_id", "left").select("club_id", "team_name", "prediction", "count", "percentage")
@@ -157,7 +158,7 @@ def cluster_physique_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     Report rows are first counted per (player, cluster), so the registry join sees one row
     per player and cluster instead of one per card.
     """
-    rows = load_segments(spark, base_dir).report_rows()
+    rows = load_segments(spark, base_dir).report_rows(columns=["player_id"])
     per_player = rows.groupBy("player_id", "prediction").agg(F.count(F.lit(1)).alias("n"))
     bio = read_table(spark, base_dir, "player_bio").select("player_id", "height_cm", "weight_kg")
     joined = per_player.join(bio, "player_id")

@@ -99,19 +99,25 @@ class CardSegments:
         """Fit rows with their cluster id and squared distance, repeats included."""
         return self.assign(self.fit_rows())
 
-    def report_rows(self, with_role: bool = False, taxonomy: dict | None = None) -> DataFrame:
+    def report_rows(self, with_role: bool = False, taxonomy: dict | None = None,
+                    columns: Sequence[str] | None = None) -> DataFrame:
         """Fit rows with recoded position, exact repeats once, plus cluster id and distance.
 
-        With ``with_role`` the role group of the raw code (coarse roles unless ``taxonomy``
-        is given) is kept as ``role_group``; it is a function of the raw code, so it does
-        not split any repeated row.
+        With ``columns`` only those card columns (and ``card_id``) are kept. Rows that share a
+        card id are exact copies, so de-duplicating the narrow projection keeps exactly one
+        row per distinct card while the shuffle carries a few columns instead of every one.
+        Without ``columns`` whole rows are compared.
+
+        With ``with_role`` (or a ``taxonomy``) the role group of the raw code is kept as
+        ``role_group``; it is a function of the raw code, so it does not split any row.
         """
-        rows = self.fit_rows()
+        rows = self.assigned()
         if with_role or taxonomy is not None:
             rows = rows.withColumn("role_group", role_group(F.col("position"), taxonomy or COARSE_ROLES))
-        rows = rows.withColumn("position", recode_label(F.col("position"))).distinct()
-        return self.assign(rows)
-
-
-def load_segments(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> CardSegments:
-    return CardSegments(read_table(spark, base_dir, "player_cards"), k)
+        rows = rows.withColumn("position", recode_label(F.col("position")))
+        if columns is not None:
+            keep = [CARD_ID] + [c for c in columns if c != CARD_ID]
+            if with_role or taxonomy is not None:
+                keep.append("role_group")
+            rows = rows.select(*keep, "prediction", "distance_from_center")
+        return rows.distinct()
