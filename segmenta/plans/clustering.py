@@ -140,6 +140,32 @@ def subcluster(spark: SparkSession, base_dir: str, parent: int = 1, k: int = 7)
     return out.select(CARD_ID, F.col("old_prediction").cast("int"), "prediction")
 
 
+def subcluster_profile(spark: SparkSession, base_dir: str, parent: int = 1, k: int = 7) -> DataFrame:
+    """Position-label make-up of each k = 7 sub-cluster of one k = 4 cluster.
+
+    Report rows of the parent cluster (recoded, one per card) are assigned to the sub-cluster
+    centres; counts per (sub-cluster, label) carry their share of the parent cluster.
+    """
+    seg = load_segments(spark, base_dir)
+    members = seg.assigned().where(F.col("prediction") == parent)
+    fit = reproducible_fits(km.fit_rows(members, CARD_ID, OUTFIELD_SKILLS), CARD_ID, OUTFIELD_SKILLS, [k])[k]
+    rows = seg.report_rows(columns=["position"] + OUTFIELD_SKILLS).where(F.col("prediction") == parent)
+    rows = with_assignment(rows.withColumnRenamed("prediction", "old_prediction"), OUTFIELD_SKILLS,
+                           fit.centre_list(), distance=None)
+    counts = rows.groupBy("old_prediction", "prediction", "position").agg(F.count(F.lit(1)).alias("count"))
+    total = F.sum("count").over(Window.partitionBy())
+    return counts.select(F.col("old_prediction").cast("int"), "prediction", "position", "count",
+                         (F.col("count") * F.lit(100) / total).alias("percentage"))
+
+
+def edition_segment_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each k = 4 segment among the report rows of each edition."""
+    rows = load_segments(spark, base_dir).report_rows(columns=["edition"])
+    counts = rows.groupBy("edition", "prediction").agg(F.count(F.lit(1)).alias("count"))
+    total = F.sum("count").over(Window.partitionBy("edition"))
+    return counts.select("edition", "prediction", "count", (F.col("count") * F.lit(100) / total).alias("percentage"))
+
+
 def cluster_size_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cluster: fit rows (repeats included), de-duplicated report rows and their share."""
     seg = load_segments(spark, base_dir)
@@ -305,3 +331,18 @@ SEGMENT_MIGRATION_BETWEEN_EDITIONS_SQL = _sql.with_segments(
     "(SELECT * FROM (SELECT player_id, prediction, row_number() OVER (PARTITION BY player_id "
     " ORDER BY updated_at DESC, card_id DESC) AS rn FROM assigned WHERE edition = 2025) WHERE rn = 1) b "
     "ON a.player_id = b.player_id GROUP BY ALL")
+
+SUBCLUSTER_PROFILE_SQL = (
+    "WITH " + _sql.card_segments_ctes(4) + ",\n"
+    + _sql.lloyd_ctes("(SELECT f.* EXCLUDE (rid) FROM fit f JOIN assign a ON a.rid = f.rid WHERE a.prediction = 1)",
+                      CARD_ID, OUTFIELD_SKILLS, [7], prefix="sub_")
+    + ",\nsub_report AS (SELECT r.card_id, r.position, struct_extract(min(struct_pack(d := "
+    + _sql.distance_sql("r", "c", OUTFIELD_SKILLS) + ", c := c.c)), 'c') AS prediction "
+    "FROM report r, sub_centres c WHERE r.prediction = 1 GROUP BY r.card_id, r.position, r.distance_from_center)"
+    "\nSELECT 1 AS old_prediction, prediction, position, count(*) AS count, "
+    "count(*) * 100 / sum(count(*)) OVER () AS percentage FROM sub_report GROUP BY prediction, position")
+
+EDITION_SEGMENT_SHARES_SQL = _sql.with_segments(
+    ", c AS (SELECT edition, prediction, count(*) AS count FROM (SELECT DISTINCT card_id, edition, prediction "
+    "FROM report) GROUP BY ALL) SELECT edition, prediction, count, count * 100 / sum(count) OVER "
+    "(PARTITION BY edition) AS percentage FROM c")

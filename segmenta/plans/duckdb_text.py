@@ -36,6 +36,11 @@ def fine_role_sql(col: str = "position") -> str:
     return role_sql(col, FINE_ROLES)
 
 
+def distance_sql(row: str, centre: str, features: Sequence[str]) -> str:
+    """Squared distance between two aliased rows, summed in feature order."""
+    return _dist(row, centre, features)
+
+
 def _dist(row: str, centre: str, features: Sequence[str]) -> str:
     terms = [f"(CAST({row}.{f} AS DOUBLE) - {centre}.{f}) * (CAST({row}.{f} AS DOUBLE) - {centre}.{f})"
              for f in features]
