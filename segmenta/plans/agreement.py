@@ -9,7 +9,7 @@ from segmenta.functions.labels import COARSE_ROLE_NAMES, COARSE_ROLES, FINE_ROLE
 from segmenta.operators import agreement as agr
 from segmenta.operators import reports as rep
 from segmenta.plans import duckdb_text as _sql
-from segmenta.plans.reports import _SELECT_RECODED, role_group_rows
+from segmenta.plans.reports import RECODED_SELECT_SQL, role_group_rows
 from segmenta.plans.segmentation import CardSegments, load_segments
 from segmenta.sources.csv import read_csv, write_csv
 from segmenta.sources.tables import work_dir
@@ -97,7 +97,7 @@ def role_recall_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
 # Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
 
 _GROUP_ROWS = (
-    f", g AS (SELECT DISTINCT {_SELECT_RECODED}, {_sql.role_sql('position')} AS role_group FROM player_cards "
+    f", g AS (SELECT DISTINCT {RECODED_SELECT_SQL}, {_sql.role_sql('position')} AS role_group FROM player_cards "
     f"WHERE {_sql.role_sql('position')} IS NOT NULL), "
     "dist AS (SELECT role_group, position, count(*) AS total FROM g GROUP BY ALL), "
     "rc AS (SELECT role_group, prediction, count(*) AS n FROM report WHERE role_group IS NOT NULL GROUP BY ALL), "

@@ -65,7 +65,6 @@ def lloyd_ctes(source: str, id_col: str, features: Sequence[str], ks: Sequence[i
     max_k = max(ks)
     ks_list = ", ".join(str(k) for k in sorted(ks))
     first = ", ".join(f"any_value(CAST({f} AS DOUBLE)) AS {f}" for f in feats)
-    cols = ", ".join(f"o.{f}" for f in feats)
     parts = [
         f"{p}fit AS MATERIALIZED (SELECT row_number() OVER () AS rid, s.* FROM {source} s "
         f"WHERE {complete_sql(feats, 's')})",
@@ -93,7 +92,6 @@ def lloyd_ctes(source: str, id_col: str, features: Sequence[str], ks: Sequence[i
         f"struct_extract(b, 'd') AS distance FROM (SELECT f.rid, o.k, min(struct_pack(d := "
         f"{_dist('f', 'o', feats)}, c := o.c)) AS b FROM {p}fit f, {last} o GROUP BY f.rid, o.k))",
     ]
-    del cols
     return ",\n".join(parts)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.labels import COARSE_ROLES, recode_label, role_group
 from segmenta.plans import duckdb_text as _sql
-from segmenta.plans.reports import _SELECT_RECODED
+from segmenta.plans.reports import RECODED_SELECT_SQL
 from segmenta.schema import CARD_COLUMNS, CARD_ID, CARD_SCHEMA
 from segmenta.sources.csv import data_files, ingest, read_csv, spread, write_csv
 from segmenta.sources.tables import read_table, work_dir
@@ -65,6 +65,6 @@ CSV_SINK_SQL = "SELECT * FROM player_cards"
 CSV_SINGLE_FILE_SINK_SQL = "SELECT 1 AS files, count(*) AS rows FROM player_cards"
 
 CSV_PER_GROUP_SINK_SQL = (
-    "SELECT role_group, count(*) AS rows FROM (SELECT DISTINCT " + _SELECT_RECODED + ", "
+    "SELECT role_group, count(*) AS rows FROM (SELECT DISTINCT " + RECODED_SELECT_SQL + ", "
     + _sql.role_sql("position") + " AS role_group FROM player_cards WHERE " + _sql.role_sql("position")
     + " IS NOT NULL) GROUP BY role_group")

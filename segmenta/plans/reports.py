@@ -178,7 +178,7 @@ def cluster_physique_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
 
 _RECODE = _sql.recode_sql("position")
-_SELECT_RECODED = ", ".join(_RECODE + " AS position" if c == "position" else c for c in CARD_COLUMNS)
+RECODED_SELECT_SQL = ", ".join(_RECODE + " AS position" if c == "position" else c for c in CARD_COLUMNS)
 
 RECODE_LABELS_SQL = f"SELECT card_id, position, {_RECODE} AS label FROM player_cards"
 
@@ -190,10 +190,10 @@ ROLE_GROUPS_FINE_SQL = (
     f"SELECT card_id, position, role_group FROM (SELECT card_id, position, {_sql.fine_role_sql('position')} "
     "AS role_group FROM player_cards) WHERE role_group IS NOT NULL")
 
-DISTINCT_ROWS_SQL = f"SELECT DISTINCT {_SELECT_RECODED} FROM player_cards"
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT {RECODED_SELECT_SQL} FROM player_cards"
 
 GROUP_DISTRIBUTION_SQL = (
-    f"WITH g AS (SELECT DISTINCT {_SELECT_RECODED}, {_sql.role_sql('position')} AS role_group FROM player_cards "
+    f"WITH g AS (SELECT DISTINCT {RECODED_SELECT_SQL}, {_sql.role_sql('position')} AS role_group FROM player_cards "
     f"WHERE {_sql.role_sql('position')} IS NOT NULL), c AS (SELECT role_group, position, count(*) AS count FROM g "
     "GROUP BY ALL) SELECT role_group, position, count, count * 100 / sum(count) OVER (PARTITION BY role_group) "
     "AS percentage FROM c")
