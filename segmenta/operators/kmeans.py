@@ -8,7 +8,7 @@ squared Euclidean distance (ties to the lower id) and moves each centre to the m
 its rows; a cluster with no rows keeps its centre. After the last round every row is
 assigned to its nearest final centre.
 
-Every round is one Spark job over the cached input. A ``mapInPandas`` task computes,
+Every round is one Spark job over the cached input. A ``mapInArrow`` task computes,
 for its partition, the distances to the centres of *all* requested k at once and
 emits only per-cluster partial sums (count, feature sums, squared norms, distance
 sums); Spark adds the partials with a grouped aggregation and only the k x d centres
@@ -33,7 +33,7 @@ from dataclasses import dataclass, field
 from typing import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -148,6 +148,14 @@ def _nearest(x: np.ndarray, norms: np.ndarray, centres: np.ndarray, cross: np.nd
     return chosen, _gathered_distances(x, centres, chosen)
 
 
+def _matrix(batch: pa.RecordBatch, features: list[str]) -> np.ndarray:
+    """The feature columns of an Arrow batch as an n x d float64 matrix."""
+    names = batch.schema.names
+    return np.column_stack(
+        [batch.column(names.index(f)).to_numpy(zero_copy_only=False).astype(np.float64, copy=False) for f in features]
+    )
+
+
 def _stats_schema(d: int) -> str:
     return "k int, cluster int, n long, wss double, sq double, " + ", ".join(f"s{j} double" for j in range(d))
 
@@ -158,15 +166,15 @@ def _stats_task(centre_sets: list[tuple[int, np.ndarray]], features: list[str]):
     stacked = np.vstack([c for _, c in centre_sets])
     offsets = np.cumsum([0] + [c.shape[0] for _, c in centre_sets])
 
-    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc = [
             (np.zeros(c.shape[0], dtype=np.int64), np.zeros(c.shape[0]), np.zeros(c.shape[0]), np.zeros((c.shape[0], d)))
             for _, c in centre_sets
         ]
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x = pdf[features].to_numpy(dtype=np.float64)
+            x = _matrix(batch, features)
             norms = np.einsum("ij,ij->i", x, x)
             cross = x @ stacked.T
             for i, (_, centres) in enumerate(centre_sets):
@@ -179,12 +187,21 @@ def _stats_task(centre_sets: list[tuple[int, np.ndarray]], features: list[str]):
                 onehot = np.zeros((x.shape[0], m))
                 onehot[np.arange(x.shape[0]), nearest] = 1.0
                 sums += onehot.T @ x
-        rows = []
+        ks, clusters, ns, wsss, sqs, sumss = [], [], [], [], [], []
         for (k, _), (counts, wss, sq, sums) in zip(centre_sets, acc):
-            for c in np.nonzero(counts)[0]:
-                rows.append([k, int(c), int(counts[c]), float(wss[c]), float(sq[c])] + sums[c].tolist())
-        cols = ["k", "cluster", "n", "wss", "sq"] + [f"s{j}" for j in range(d)]
-        yield pd.DataFrame(rows, columns=cols).astype({"k": "int32", "cluster": "int32", "n": "int64"})
+            used = np.nonzero(counts)[0]
+            ks.append(np.full(used.size, k, dtype=np.int32))
+            clusters.append(used.astype(np.int32))
+            ns.append(counts[used])
+            wsss.append(wss[used])
+            sqs.append(sq[used])
+            sumss.append(sums[used])
+        columns = {"k": np.concatenate(ks), "cluster": np.concatenate(clusters), "n": np.concatenate(ns),
+                   "wss": np.concatenate(wsss), "sq": np.concatenate(sqs)}
+        sums_all = np.vstack(sumss) if sumss else np.zeros((0, d))
+        for j in range(d):
+            columns[f"s{j}"] = sums_all[:, j]
+        yield pa.RecordBatch.from_pydict(columns)
 
     return task
 
@@ -206,7 +223,7 @@ class _Stats:
 
 def _collect_stats(data: DataFrame, features: list[str], centre_sets: list[tuple[int, np.ndarray]]) -> dict[int, _Stats]:
     d = len(features)
-    partials = data.mapInPandas(_stats_task(centre_sets, features), _stats_schema(d))
+    partials = data.mapInArrow(_stats_task(centre_sets, features), _stats_schema(d))
     sum_cols = ["n", "wss", "sq"] + [f"s{j}" for j in range(d)]
     rows = partials.groupBy("k", "cluster").agg(*[F.sum(c).alias(c) for c in sum_cols]).collect()
     out = {}
@@ -229,12 +246,12 @@ def _silhouette_task(sets: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, n
     ``sets`` holds, per k, (k, final centres, cluster means, mean spread, sizes).
     """
 
-    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc = [np.zeros(c.shape[0]) for _, c, _, _, _ in sets]
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x = pdf[features].to_numpy(dtype=np.float64)
+            x = _matrix(batch, features)
             idx = np.arange(x.shape[0])
             norms = np.einsum("ij,ij->i", x, x)
             for i, (_, centres, mu, spread, sizes) in enumerate(sets):
@@ -252,12 +269,14 @@ def _silhouette_task(sets: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, n
                     s = (b - a) / np.maximum(a, b)
                 s = np.where((n_own <= 1) | (a == b), 0.0, s)
                 acc[i] += np.bincount(own, weights=s, minlength=centres.shape[0])
-        rows = []
+        ks, clusters, totals = [], [], []
         for (k, centres, _, _, sizes), total in zip(sets, acc):
-            for c in range(centres.shape[0]):
-                if sizes[c] > 0:
-                    rows.append([k, c, float(total[c])])
-        yield pd.DataFrame(rows, columns=["k", "cluster", "s"]).astype({"k": "int32", "cluster": "int32"})
+            used = np.nonzero(sizes > 0)[0]
+            ks.append(np.full(used.size, k, dtype=np.int32))
+            clusters.append(used.astype(np.int32))
+            totals.append(total[used])
+        yield pa.RecordBatch.from_pydict({"k": np.concatenate(ks), "cluster": np.concatenate(clusters),
+                                          "s": np.concatenate(totals)})
 
     return task
 
@@ -276,7 +295,7 @@ def _silhouettes(data: DataFrame, features: list[str], finals: dict[int, tuple[n
             spread = np.where(nonempty, st.sq / np.maximum(st.counts, 1) - np.einsum("ij,ij->i", mu, mu), 0.0)
         sets.append((k, centres, mu, np.maximum(spread, 0.0), st.counts))
     if sets:
-        rows = data.mapInPandas(_silhouette_task(sets, features), "k int, cluster int, s double") \
+        rows = data.mapInArrow(_silhouette_task(sets, features), "k int, cluster int, s double") \
             .groupBy("k", "cluster").agg(F.sum("s").alias("s")).collect()
         sums = {(r["k"], r["cluster"]): r["s"] for r in rows}
         for k, centres, _, _, sizes in sets:
