@@ -230,6 +230,30 @@ def team_style_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataF
     return with_assignment(rows, TEAM_STYLE_FEATURES, fit.centre_list(), distance=None).select("team_id", "prediction")
 
 
+def single_column_mllib(spark: SparkSession, table: DataFrame, column: str = "build_up_play_speed",
+                        k: int = 5, seed: int = 1) -> DataFrame:
+    """MLlib k-means (k-means|| start, seed 1) of one numeric column: centre, size and the fit's silhouette.
+
+    Rows with a null value are left out; sizes count rows nearest each centre (ties to the
+    lower id) and the silhouette is that of the same assignment.
+    """
+    rows = table.where(F.col(column).isNotNull()).select(column)
+    vectors = km.as_vectors(rows, [column])
+    centres = km.fit_mllib(vectors, k, seed=seed)
+    fit = km.evaluate_centres(rows, [column], {k: centres})[k]
+    out = [(i, float(c[0]), int(fit.sizes[i]), fit.silhouette) for i, c in enumerate(fit.centres)]
+    return spark.createDataFrame(out, "prediction int, center double, size bigint, silhouette double")
+
+
+def team_speed_segmentation_job(spark: SparkSession, url: str, table: str = "team_attributes",
+                                properties: dict[str, str] | None = None, partitions: int = 4) -> DataFrame:
+    """The database example job: read the style table over JDBC in parallel id ranges, cluster build-up speed."""
+    from segmenta.sources.jdbc import read_table_ranges
+
+    attrs = read_table_ranges(spark, url, table, "team_attr_id", partitions, properties)
+    return single_column_mllib(spark, attrs)
+
+
 def cluster_single_column(spark: SparkSession, base_dir: str, column: str = "build_up_play_speed",
                           k: int = 5) -> DataFrame:
     """Segment style snapshots on one column into k clusters: centres, sizes and the silhouette."""

@@ -16,15 +16,15 @@ def monthly_batches(ingested: Column) -> Column:
 
 
 def upsert_current_cards(spark: SparkSession, cards: DataFrame, root: str, batch_of=monthly_batches,
-                         batches_per_commit: int | None = None, stop_after: int | None = None) -> list[int]:
+                         batches_per_commit: int | None = 12, stop_after: int | None = None) -> list[int]:
     """Apply cards to the current-card table under ``root`` in arrival batches; return the batches applied now.
 
     Batches already recorded in the table's log are skipped, so a rerun or a restart after a
     stop applies only what is missing. Per player the card with the latest ``updated_at``
     (ties to the larger card id) wins, so late cards never replace newer ones and the final
     table does not depend on batch boundaries. ``batches_per_commit`` groups consecutive
-    batches into one commit (all pending batches by default); ``stop_after`` stops after
-    that many commits.
+    batches into one commit (a year of monthly batches by default; None commits all pending
+    batches at once); ``stop_after`` stops after that many commits.
     """
     tagged = cards.withColumn("_batch", batch_of(F.col("ingested_at")))
     batches = sorted(r[0] for r in tagged.select("_batch").where(F.col("_batch").isNotNull()).distinct().collect())

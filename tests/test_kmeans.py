@@ -152,3 +152,16 @@ def test_mllib_mode_laws(spark):
     scored = km.evaluate_centres(df, FEATURES, {4: centres})[4]
     assert scored.sizes.sum() == len(x)
     assert -1 <= scored.silhouette <= 1
+
+
+def test_single_column_mllib_laws(spark):
+    from segmenta.plans.clustering import single_column_mllib
+
+    # Made-up style snapshots: build-up speeds with repeats and a null.
+    speeds = [20, 22, 25, 40, 41, 45, 60, 61, 62, 80, 79, 78, 50, None, 50]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(speeds)], "team_attr_id long, build_up_play_speed int")
+    out = single_column_mllib(spark, df).collect()
+    assert 1 <= len(out) <= 5
+    assert sum(r["size"] for r in out) == len([s for s in speeds if s is not None])
+    assert all(20 <= r["center"] <= 80 for r in out)
+    assert len({r["silhouette"] for r in out}) == 1

@@ -44,7 +44,7 @@ def test_upsert_resumes_without_double_applying(spark, scratch):
     table = versioned.read_current(spark, f"{scratch}/a")
     assert {r["player_id"]: r["card_id"] for r in table.collect()} == expected
     assert table.columns == CARD_COLUMNS
-    upsert_current_cards(spark, df, f"{scratch}/b")
+    upsert_current_cards(spark, df, f"{scratch}/b", batches_per_commit=None)
     one_go = versioned.read_current(spark, f"{scratch}/b")
     assert sorted(one_go.collect(), key=str) == sorted(table.collect(), key=str)
 
