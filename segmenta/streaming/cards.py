@@ -30,13 +30,24 @@ def card_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
 
 
 def _run(stream: DataFrame, checkpoint: str, handler, until_done: bool = True, mode: str = "append",
-         name: str | None = None):
+         name: str | None = None, state_partitions: int | None = None):
+    """Start a foreachBatch query; with ``until_done`` process everything available and stop.
+
+    Stateful operators get ``state_partitions`` partitions (the cluster's cores by default)
+    on their first start; the number is kept in the checkpoint for every restart.
+    """
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     if name:
         writer = writer.queryName(name)
     if until_done:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if until_done:
         query.awaitTermination()
     return query
