@@ -221,22 +221,29 @@ class _Stats:
         return out
 
 
+# Partial rows (tasks x clusters) up to which a pass sums them on the driver instead of in a
+# shuffle stage. Each partial row is d + 5 numbers, so this bounds the transfer to a few MB.
+DRIVER_SUM_ROWS = 50_000
+
+
 def _collect_stats(data: DataFrame, features: list[str], centre_sets: list[tuple[int, np.ndarray]]) -> dict[int, _Stats]:
     d = len(features)
     partials = data.mapInArrow(_stats_task(centre_sets, features), _stats_schema(d))
     sum_cols = ["n", "wss", "sq"] + [f"s{j}" for j in range(d)]
-    rows = partials.groupBy("k", "cluster").agg(*[F.sum(c).alias(c) for c in sum_cols]).collect()
+    bound = data.rdd.getNumPartitions() * sum(c.shape[0] for _, c in centre_sets)
+    if bound > DRIVER_SUM_ROWS:
+        partials = partials.groupBy("k", "cluster").agg(*[F.sum(c).alias(c) for c in sum_cols])
     out = {}
     for k, centres in centre_sets:
         m = centres.shape[0]
         out[k] = _Stats(np.zeros(m, dtype=np.int64), np.zeros(m), np.zeros(m), np.zeros((m, d)))
-    for r in rows:
+    for r in partials.collect():
         st = out[r["k"]]
         c = r["cluster"]
-        st.counts[c] = r["n"]
-        st.wss[c] = r["wss"]
-        st.sq[c] = r["sq"]
-        st.sums[c] = [r[f"s{j}"] for j in range(d)]
+        st.counts[c] += r["n"]
+        st.wss[c] += r["wss"]
+        st.sq[c] += r["sq"]
+        st.sums[c] += [r[f"s{j}"] for j in range(d)]
     return out
 
 
