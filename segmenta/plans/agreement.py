@@ -94,7 +94,7 @@ def role_recall_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return role_recall(contingency_back, distribution_back)
 
 
-# Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
+# Cross-check SQL (DuckDB): what the jobs above return, run by the tests.
 
 _GROUP_ROWS = (
     f", g AS (SELECT DISTINCT {RECODED_SELECT_SQL}, {_sql.role_sql('position')} AS role_group FROM player_cards "

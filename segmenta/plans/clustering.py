@@ -263,7 +263,7 @@ def cluster_single_column(spark: SparkSession, base_dir: str, column: str = "bui
     return spark.createDataFrame(rows, "prediction int, center double, size bigint, silhouette double")
 
 
-# Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
+# Cross-check SQL (DuckDB): what the jobs above return, run by the tests.
 
 _CENTRE_LIST = "[" + ", ".join(f"c.{f}" for f in OUTFIELD_SKILLS) + "]"
 

@@ -49,7 +49,7 @@ def current_cards_upsert_job(spark: SparkSession, base_dir: str, root: str | Non
     return versioned.read_current(spark, root).select(*CARD_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the final table of the job above.
+# Cross-check SQL (DuckDB): the final table of the job above, run by the tests.
 
 CURRENT_CARDS_UPSERT_JOB_SQL = (
     "SELECT " + ", ".join(CARD_COLUMNS) + " FROM (SELECT *, row_number() OVER (PARTITION BY player_id "

@@ -58,7 +58,7 @@ def ingest_card_csv(spark: SparkSession, path: str, out_dir: str) -> tuple[DataF
     return good.select(*CARD_COLUMNS), counts
 
 
-# Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
+# Cross-check SQL (DuckDB): what the jobs above return, run by the tests.
 
 CSV_SINK_SQL = "SELECT * FROM player_cards"
 

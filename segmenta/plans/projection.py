@@ -74,7 +74,7 @@ def class_feature_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide.unpivot(["wine_id", "wine_type"], WINE_VIEW_FEATURES, "feature", "z")
 
 
-# Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
+# Cross-check SQL (DuckDB): what the jobs above return, run by the tests.
 
 def _z_sql(col: str, stats: str = "st") -> str:
     return (f"CASE WHEN {col} IS NULL THEN NULL WHEN {stats}.s_{col} = 0 THEN 0.0 "

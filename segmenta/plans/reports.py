@@ -175,7 +175,7 @@ def cluster_physique_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.try_divide("w_sum", "w_n").alias("mean_weight_kg"))
 
 
-# Reference SQL (DuckDB) used by the tests to cross-check the jobs above.
+# Cross-check SQL (DuckDB): what the jobs above return, run by the tests.
 
 _RECODE = _sql.recode_sql("position")
 RECODED_SELECT_SQL = ", ".join(_RECODE + " AS position" if c == "position" else c for c in CARD_COLUMNS)

@@ -58,7 +58,7 @@ def stream_daily_cluster_counts(spark: SparkSession, base_dir: str, root: str |
     return table.select("day", F.col("prediction").cast("int"), "cards")
 
 
-# Reference SQL (DuckDB) for the final results of the streams above.
+# Cross-check SQL (DuckDB): the final results of the streams above, run by the tests.
 
 STREAM_POSITION_DISTRIBUTION_SQL = (
     "WITH c AS (SELECT label AS position, count(DISTINCT card_id) AS count FROM (SELECT card_id, "

@@ -9,7 +9,7 @@ FEATURES = ["a", "b", "c"]
 
 
 def brute_lloyd(x, ids, k, rounds=20):
-    """Plain NumPy Lloyd's algorithm with the library's start and tie rules (reference implementation)."""
+    """Plain NumPy Lloyd's algorithm with the library's start and tie rules (independent check)."""
     order = sorted(set(ids))[:k]
     first = {i: x[list(ids).index(i)] for i in order}
     centres = np.array([first[i] for i in order], dtype=float)
