@@ -59,3 +59,17 @@ def test_sweep_metrics_laws(spark):
     assert all(r["silhouette"] is None or -1 <= r["silhouette"] <= 1 for r in rows)
     sizes = clustering.kmeans_sweep(spark, data_dir("sf0.001")).groupBy("k").agg(F.sum("size").alias("n")).collect()
     assert len({r["n"] for r in sizes}) == 1
+
+
+def test_mllib_fit_laws(spark):
+    base = data_dir("sf0.001")
+    rows = clustering.kmeans_fit(spark, base).collect()
+    fit_rows = load_segments(spark, base).fit_rows()
+    n = fit_rows.count()
+    lo = fit_rows.agg(*[F.min(c) for c in OUTFIELD_SKILLS]).collect()[0]
+    hi = fit_rows.agg(*[F.max(c) for c in OUTFIELD_SKILLS]).collect()[0]
+    assert 1 <= len(rows) <= 4
+    assert sum(r["size"] for r in rows) == n
+    assert len({tuple(r["center"]) for r in rows}) == len(rows)
+    for r in rows:
+        assert all(lo[j] - 1e-9 <= v <= hi[j] + 1e-9 for j, v in enumerate(r["center"]))
