@@ -104,6 +104,20 @@ def covariance(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     Each task adds up its rows' cross products with one matrix product; Spark sums the
     per-task d x d partials, and only the d x d result reaches the driver.
     """
+    d = len(list(features))
+    count, sums, gram = gram_statistics(df, features)
+    if count == 0:
+        return np.zeros((d, d))
+    means = sums / count
+    cov = gram / count - np.outer(means, means)
+    return (cov + cov.T) / 2.0
+
+
+def gram_statistics(df: DataFrame, features: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """(rows, feature sums, cross-product sums) of the feature columns, from one pass.
+
+    With integer-valued features every sum is an exact integer, whatever the order.
+    """
     features = list(features)
     d = len(features)
     data = df.select(*[F.col(c).cast("double").alias(c) for c in features])
@@ -112,13 +126,32 @@ def covariance(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     values = np.zeros(1 + d + d * d)
     for r in rows:
         values[r["idx"]] = r["value"]
-    n = values[0]
-    if n == 0:
-        return np.zeros((d, d))
-    means = values[1 : 1 + d] / n
-    gram = values[1 + d :].reshape(d, d) / n
-    cov = gram - np.outer(means, means)
-    return (cov + cov.T) / 2.0
+    return int(values[0]), values[1 : 1 + d], values[1 + d :].reshape(d, d)
+
+
+def standardized_components(df: DataFrame, features: Sequence[str], n: int = 3) -> tuple[Scaling, Components]:
+    """Scaling (population deviation) and the top principal directions of the standardised
+    features, both from a single pass over ``df``.
+
+    The covariance of the z-scores is the correlation matrix of the raw features, so one
+    cross-product pass over the raw values gives the means, the deviations and the matrix
+    to decompose; a constant feature gets an all-zero row and column.
+    """
+    features = list(features)
+    count, sums, gram = gram_statistics(df, features)
+    if count == 0:
+        d = len(features)
+        return Scaling(features, [None] * d, [None] * d), principal_components(np.zeros((d, d)), features, n)
+    means = sums / count
+    cov = gram / count - np.outer(means, means)
+    cov = (cov + cov.T) / 2.0
+    sd = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    safe = np.where(sd > 0, sd, 1.0)
+    corr = cov / np.outer(safe, safe)
+    corr[sd == 0, :] = 0.0
+    corr[:, sd == 0] = 0.0
+    scaling = Scaling(features, [float(m) for m in means], [float(v) for v in sd])
+    return scaling, principal_components(corr, features, n)
 
 
 def principal_components(cov: np.ndarray, features: Sequence[str], n: int = 3) -> Components:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.functions.vectors import complete_features
-from segmenta.operators.scaling import Components, covariance, fit_scaling, principal_components
+from segmenta.operators.scaling import Components, fit_scaling, standardized_components
 from segmenta.plans import duckdb_text as _sql
 from segmenta.plans.reports import export_rows
 from segmenta.plans.segmentation import load_segments
@@ -28,31 +28,29 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     return z.select("player_name", "prediction", F.array(*[F.col(c) for c in ALL_SKILLS]).alias("z"))
 
 
-def _components(z: DataFrame, n: int = 3) -> Components:
-    return principal_components(covariance(z, ALL_SKILLS), ALL_SKILLS, n)
+def _projected(spark: SparkSession, base_dir: str, n: int = 3) -> tuple[DataFrame, Components]:
+    """Complete export rows with their z-scores, and the components, from one statistics pass."""
+    rows = export_rows(load_segments(spark, base_dir))
+    rows = rows.where(complete_features(rows, ALL_SKILLS))
+    scaling, comps = standardized_components(rows, ALL_SKILLS, n)
+    return rows.select("player_name", "prediction", *scaling.z_columns()), comps
 
 
 def pca_project(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardised skills projected on the top three principal components, with the cluster id."""
-    z = standardized_export(spark, base_dir)
-    comps = _components(z)
+    z, comps = _projected(spark, base_dir)
     return z.select(*comps.scores(), "prediction")
 
 
 def pca_scatter_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data for a 3-D scatter: each export row's three component scores, name and cluster id."""
-    z = standardized_export(spark, base_dir)
-    comps = _components(z)
+    z, comps = _projected(spark, base_dir)
     return z.select("player_name", *comps.scores(), "prediction")
 
 
 def pca_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loadings of the three principal directions per skill, with variance and explained share."""
-    z = standardized_export(spark, base_dir).persist()
-    try:
-        comps = _components(z)
-    finally:
-        z.unpersist()
+    _, comps = _projected(spark, base_dir)
     rows = [
         (i + 1, name, float(w), float(comps.eigenvalues[i]), float(comps.eigenvalues[i] / comps.total_variance))
         for i in range(len(comps.loadings)) for name, w in zip(ALL_SKILLS, comps.loadings[i])
