@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,3 +72,19 @@ def labelled_sample(labels: DataFrame, documents: DataFrame, label: str, keep: C
 def schema_with(df: DataFrame, extra: str) -> T.StructType:
     """The schema of ``df`` followed by the columns that ``extra`` declares."""
     return T.StructType([*df.schema.fields, *T.StructType.fromDDL(extra).fields])
+
+
+def sent(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcasts ``value`` and returns a function that fetches it in a task.
+
+    Each Python worker unpacks it once and keeps it, with what it may have remembered, for later tasks.
+    """
+    box = spark.sparkContext.broadcast([cloudpickle.dumps(value)])
+
+    def fetch() -> Any:
+        held = box.value
+        if isinstance(held[0], bytes):
+            held[0] = pickle.loads(held[0])
+        return held[0]
+
+    return fetch
