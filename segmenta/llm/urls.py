@@ -14,11 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of the filter, 64 bits each: 512 KB, whatever the length of the list.
-BLOCKS = 1 << 16
-
-#: Bits that a URL sets in its word.
-BITS_PER_URL = 5
+from segmenta.llm.bloom import bloom_filter, may_contain
 
 #: (verdict, host, path): holds for the host and its subdomains where the path starts so.
 RULES = (
@@ -57,29 +53,6 @@ def canonical(url: str) -> Column:
     return F.concat_ws("?", F.concat(plain_host, plain_path), F.when(F.size(kept) > 0, F.array_join(kept, "&")))
 
 
-def _block(url: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(blocks)).cast("int")
-
-
-def _mask(url: Column) -> Column:
-    """The bits of a URL within its word, from a second hash."""
-    second = F.xxhash64(url, F.lit("bits"))
-    mask = F.lit(0).cast("long")
-    for i in range(BITS_PER_URL):
-        place = F.shiftrightunsigned(second, 6 * i).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return mask
-
-
-def bloom_filter(urls: DataFrame, blocks: int = BLOCKS) -> DataFrame:
-    """One row with the filter's words in order, as ``words``, of the ``canonical`` column of ``urls``."""
-    spark = urls.sparkSession
-    words = urls.select(_block(F.col("canonical"), blocks).alias("block"), _mask(F.col("canonical")).alias("word"))
-    empty = spark.range(blocks).select(F.col("id").cast("int").alias("block"), F.lit(0).cast("long").alias("word"))
-    merged = words.union(empty).groupBy("block").agg(F.bit_or("word").alias("word"))
-    return merged.agg(F.transform(F.sort_array(F.collect_list(F.struct("block", "word"))), lambda x: x["word"]).alias("words"))
-
-
 def rule_for(host_col: str, path_col: str, rules: Sequence[tuple[str, str, str]] = RULES) -> Column:
     """The longest rule that fits, as struct(verdict, rule), or null."""
     longest_first = sorted(rules, key=lambda r: -len(r[1] + r[2]))
@@ -100,11 +73,10 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str,
     are blocked and all others allowed. Null URLs, and those without ``://``, are never listed.
     """
     named = listed.where(host("url") != "").select(canonical("url").alias("canonical")).distinct()
-    words = bloom_filter(named)
+    words = bloom_filter(named, "canonical")
     judged = pages.select("page_id", host("url").alias("host"), path("url").alias("path"), canonical("url").alias("canonical"))
     judged = judged.withColumn("by_rule", rule_for("host", "path", rules))
-    word = F.get(words.scalar(), _block(F.col("canonical"), BLOCKS))
-    possible = F.col("by_rule").isNull() & (F.col("host") != "") & (word.bitwiseAND(_mask(F.col("canonical"))) == _mask(F.col("canonical")))
+    possible = F.col("by_rule").isNull() & (F.col("host") != "") & may_contain(words, F.col("canonical"))
     # Only possible hits carry a key; rows without one match nothing and are spread over the tasks.
     keyed = judged.withColumn("key", F.when(possible, F.col("canonical")))
     hits = named.select(F.col("canonical").alias("key"), F.lit("block").alias("by_list"))
