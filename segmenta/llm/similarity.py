@@ -6,9 +6,11 @@ prefix; and if both prefixes are longer by l - 1 members, they must share l of t
 the l that promises least work: a longer prefix costs postings, but leaves fewer candidates to verify.
 The estimate comes from the n-grams that are frequent in the corpus.
 
-Candidates are verified on the whole texts. A first round compares each text with one partner per
-shared n-gram only; that links most groups of near copies without forming all their pairs. A second
-round takes all remaining candidates whose texts are not in the same group yet. No link between
+Candidates are verified on the whole texts. A first round compares each text, for each
+n-gram in its prefix, with the one text there whose own n-grams are most common: in a group of near
+copies that is the one least edited. It links most such groups without forming all their pairs. A
+second round takes all remaining candidates whose texts are not in the same group yet, unless a
+checksum of the sets proves them too different. No link between
 groups is lost: a pair that is never compared is already connected.
 """
 
@@ -36,6 +38,9 @@ HELD = 2_000_000
 #: Largest l, and the cost of verifying a candidate relative to reading a posting.
 MOST_MATCHES, VERIFY_COST = 6, 50.0
 
+#: Bits of the parities by which most candidates are dismissed before their texts are fetched.
+PARITY_BITS = 512
+
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 
@@ -94,8 +99,19 @@ def frequent_ngrams(documents: DataFrame, words: int) -> tuple[np.ndarray, np.nd
     return rows["ngram"].to_numpy(np.int64).view(np.uint64)[order], rows["n"].to_numpy(np.int64)[order]
 
 
-def prefix(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int]:
-    """The first n-grams of a set, rare ones first, and the number of them that a similar set must share."""
+def parities(found: np.ndarray) -> np.ndarray:
+    """A bit for each of ``PARITY_BITS`` residues: whether the set has an odd number of members there.
+
+    Every member that only one of two sets has flips one bit, so the sets differ in at least as many
+    members as their parities in bits.
+    """
+    odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def prefix(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int, int]:
+    """The first n-grams of a set, rare ones first, the number of them that a similar set must share, and
+    how common they are."""
     names, counts = frequent
     seen = np.ones(len(found), np.int64)
     if len(names):
@@ -108,33 +124,35 @@ def prefix(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent:
     postings = np.cumsum(seen[order[: shortest + most - 1]])[shortest - 1 :]
     matches = np.arange(1, most + 1)
     best = int(np.argmin(postings * (1 + VERIFY_COST / matches)))
-    return found[order[: shortest + best]], best + 1
+    return found[order[: shortest + best]], best + 1, int(postings[0])
 
 
 def describe_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, prefix, matches) of every whole text; texts without words have no digest."""
+    """(doc_id, n_shingles, digest, prefix, matches, common, parities) of every whole text; texts without words have no digest."""
     fetch = sent(documents.sparkSession, frequent_ngrams(documents, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = fetch()
         for part, texts in text_rows(batches):
             sets = [ngrams(t, words) for t in texts]
-            first = [prefix(s, frequent, percent) if len(s) else (s, 0) for s in sets]
-            lengths = np.cumsum([0, *(len(p) for p, _ in first)]).astype(np.int32)
-            values = np.concatenate([p for p, _ in first]).view(np.int64) if first else np.empty(0, np.int64)
+            first = [prefix(s, frequent, percent) if len(s) else (s, 0, 0) for s in sets]
+            lengths = np.cumsum([0, *(len(p) for p, _, _ in first)]).astype(np.int32)
+            values = np.concatenate([p for p, _, _ in first]).view(np.int64) if first else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(lengths), pa.array(values)),
-                    pa.array([m for _, m in first], pa.int32()),
+                    pa.array([m for _, m, _ in first], pa.int32()),
+                    pa.array([c for _, _, c in first], pa.int64()),
+                    pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "digest", "prefix", "matches"],
+                ["doc_id", "n_shingles", "digest", "prefix", "matches", "common", "parities"],
             )
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(describe, "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>, matches int")
+    return rows.mapInArrow(describe, "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>, matches int, common bigint, parities array<bigint>")
 
 
 def verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -198,8 +216,8 @@ def similar_groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
     owners = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("owner"))
     owners = written(owners.where("owner is not null"), "set-owners")
     owned = sets.join(owners.select(F.col("owner").alias("doc_id"), F.col("digest").alias("own")), "doc_id").where("digest = own")
-    postings = owned.select(F.explode("prefix").alias("ngram"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "matches")
-    shared = postings.groupBy("ngram").agg(F.count("*").alias("texts"), F.min(F.struct("n", "id", "matches")).alias("first")).where("texts > 1")
+    postings = owned.select(F.explode("prefix").alias("ngram"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "matches", "common")
+    shared = postings.groupBy("ngram").agg(F.count("*").alias("texts"), F.max(F.struct("common", "id", "n", "matches")).alias("first")).where("texts > 1")
     postings = written(postings.join(shared, "ngram"), "postings")
 
     near = F.least("n", "first.n") * 100 >= F.greatest("n", "first.n") * percent
@@ -209,10 +227,13 @@ def similar_groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     postings = written(_grouped(postings.select("ngram", "id", "n", "matches"), links), "postings")
     open_ngrams = postings.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("ngram")
-    left = postings.join(open_ngrams, "ngram", "left_semi")
-    right = left.select("ngram", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "matches", "component")])
+    left = postings.join(open_ngrams, "ngram", "left_semi").join(owned.select(F.col("doc_id").alias("id"), "parities"), "id")
+    left = written(left, "open-postings")
+    right = left.select("ngram", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "matches", "component", "parities")])
+    differing = sum((F.bit_count(F.get("parities", F.lit(i)).bitwiseXOR(F.get("parities_b", F.lit(i)))) for i in range(PARITY_BITS // 64)), F.lit(0))
+    may_be = differing * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
     apart = (F.col("component") != F.col("component_b")) & ((F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("id") < F.col("id_b"))))
-    pairs = left.join(right, "ngram").where(apart & (F.col("n") * 100 >= F.col("n_b") * percent))
+    pairs = left.join(right, "ngram").where(apart & (F.col("n") * 100 >= F.col("n_b") * percent) & may_be)
     pairs = pairs.groupBy(F.col("id").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("shared"), F.min(F.least("matches", "matches_b")).alias("matches"))
     more = written(verified(documents, written(pairs.where("shared >= matches").select("a", "b"), "pairs"), words, percent), "links")
 
