@@ -78,6 +78,8 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]])
 def with_assignment(df: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]],
                     prediction: str = "prediction", distance: str | None = "distance_from_center") -> DataFrame:
     """Add the nearest-centre id (and optionally its squared distance) as columns."""
+    # The JVM never compiles methods above 8,000 bytes of code; Spark then does better without generating one.
+    df.sparkSession.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     best = nearest_centre(features, centres)
     out = df.withColumn("_nearest", best).withColumn(prediction, F.col("_nearest.prediction"))
     if distance:

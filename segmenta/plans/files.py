@@ -22,7 +22,7 @@ def csv_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     """Write all cards as a header CSV folder (replacing it) and return the folder read back."""
     out_dir = out_dir or work_dir(spark, "csv_sink")
     write_csv(read_table(spark, base_dir, "player_cards"), out_dir)
-    return read_csv(spark, out_dir, CARD_SCHEMA)
+    return read_csv(spark, out_dir, CARD_SCHEMA, multi_line=True)
 
 
 def csv_single_file_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def csv_single_file_sink(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = out_dir or work_dir(spark, "csv_single_file_sink")
     write_csv(read_table(spark, base_dir, "player_cards"), out_dir, single_file=True)
     files = len(data_files(spark, out_dir))
-    rows = read_csv(spark, out_dir, CARD_SCHEMA).count()
+    rows = read_csv(spark, out_dir, CARD_SCHEMA, multi_line=True).count()
     return spark.createDataFrame([(files, rows)], "files int, rows bigint")
 
 
@@ -45,7 +45,7 @@ def csv_per_group_sink(spark: SparkSession, base_dir: str, out_dir: str | None =
     rows = tagged.where(F.col("role_group").isNotNull()) \
         .withColumn("position", recode_label(F.col("position"))).distinct()
     write_csv(rows, out_dir, partition_by=["role_group"])
-    back = spark.read.option("header", "true").csv(out_dir)
+    back = spark.read.option("header", "true").option("multiLine", "true").csv(out_dir)
     return back.groupBy(F.col("role_group").cast("int").alias("role_group")).agg(F.count(F.lit(1)).alias("rows"))
 
 

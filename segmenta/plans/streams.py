@@ -9,7 +9,7 @@ from segmenta.plans import duckdb_text as _sql
 from segmenta.plans.segmentation import load_segments
 from segmenta.schema import CARD_ID, OUTFIELD_SKILLS
 from segmenta.sources import versioned
-from segmenta.sources.tables import work_dir
+from segmenta.sources.tables import read_if_present, work_dir
 from segmenta.streaming import cards as streams
 
 
@@ -33,9 +33,8 @@ def stream_assign_cards(spark: SparkSession, base_dir: str, root: str | None = N
     """Every distinct arriving card with complete skills, assigned to the fixed k = 4 centres."""
     root = root or work_dir(spark, "stream_assign_cards")
     streams.assign_cards(spark, card_files(base_dir), root, _centres(spark, base_dir, root))
-    try:
-        out = spark.read.parquet(f"{root}/assigned")
-    except Exception:
+    out = read_if_present(spark, f"{root}/assigned")
+    if out is None:
         return spark.createDataFrame([], "card_id bigint, prediction int, distance_from_center double")
     return out.select("card_id", "prediction", "distance_from_center")
 

@@ -16,16 +16,21 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
 
 from segmenta.operators.latest import latest_per_key
+from segmenta.sources.tables import read_if_present
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    try:
-        return sorted({r[0] for r in spark.read.parquet(f"{root}/log").select("version").distinct().collect()})
-    except AnalysisException:
-        return []
+    log = read_if_present(spark, f"{root}/log")
+    return sorted(r[0] for r in log.select("version").distinct().collect()) if log is not None else []
+
+
+def applied_batches(spark: SparkSession, root: str) -> set[str]:
+    """Names of all batches that committed versions have applied."""
+    log = read_if_present(spark, f"{root}/log")
+    return {r[0] for r in log.select(F.explode("batches")).distinct().collect()} if log is not None else set()
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
@@ -41,14 +46,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/versions/v={version}")
 
 
-def commit(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as version ``version`` and log it (rewriting that version if it exists)."""
+def commit(df: DataFrame, root: str, version: int, batches: Sequence[str] = ()) -> None:
+    """Write ``df`` as version ``version`` and log it with the names of the batches that it applied."""
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(f"{root}/versions/v={version}")
-    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{root}/log")
+    spark.createDataFrame([(version, list(batches))], "version bigint, batches array<string>").write.mode("append").parquet(f"{root}/log")
 
 
-def upsert(batch: DataFrame, root: str, version: int, key: str | Sequence[str], order: Sequence[str]) -> None:
+def upsert(batch: DataFrame, root: str, version: int, key: str | Sequence[str], order: Sequence[str],
+           batches: Sequence[str] = ()) -> None:
     """Merge ``batch`` into the table: per key, the row with the largest ``order`` tuple wins."""
     spark = batch.sparkSession
     versions = committed_versions(spark, root)
@@ -56,7 +62,7 @@ def upsert(batch: DataFrame, root: str, version: int, key: str | Sequence[str],
         return
     current = spark.read.parquet(f"{root}/versions/v={versions[-1]}") if versions else None
     merged = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    commit(latest_per_key(merged, key, order), root, version)
+    commit(latest_per_key(merged, key, order), root, version, batches)
 
 
 def replace(df: DataFrame, root: str, version: int) -> None:

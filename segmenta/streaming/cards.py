@@ -18,9 +18,7 @@ from segmenta.functions.vectors import complete_features, missing_feature_names,
 from segmenta.operators.reports import percent_of_total
 from segmenta.schema import CARD_ID, CARD_SCHEMA, OUTFIELD_SKILLS
 from segmenta.sources import versioned
-
-# Arrival lateness (ingested_at - updated_at) that daily counts still accept.
-MAX_LATENESS = "61 days"
+from segmenta.sources.tables import read_if_present
 
 
 def card_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -30,24 +28,18 @@ def card_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
 
 
 def _run(stream: DataFrame, checkpoint: str, handler, until_done: bool = True, mode: str = "append",
-         name: str | None = None, state_partitions: int | None = None):
+         name: str | None = None):
     """Start a foreachBatch query; with ``until_done`` process everything available and stop.
 
-    Stateful operators get ``state_partitions`` partitions (the cluster's cores by default)
-    on their first start; the number is kept in the checkpoint for every restart.
+    Stateful operators get the session's ``spark.sql.shuffle.partitions`` on their first start;
+    the checkpoint keeps that number for every restart.
     """
-    spark = stream.sparkSession
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     if name:
         writer = writer.queryName(name)
     if until_done:
         writer = writer.trigger(availableNow=True)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    query = writer.start()
     if until_done:
         query.awaitTermination()
     return query
@@ -71,14 +63,13 @@ def position_distribution(spark: SparkSession, source: str, root: str, until_don
 def fixed_centres(spark: SparkSession, root: str, compute) -> np.ndarray:
     """Centres stored with a job's state: computed by ``compute()`` on the first start, read back afterwards."""
     path = f"{root}/centres"
-    try:
-        rows = spark.read.parquet(path).orderBy("prediction").collect()
-        return np.array([r["center"] for r in rows], dtype=np.float64)
-    except Exception:
-        centres = np.asarray(compute(), dtype=np.float64)
-        rows = [(i, [float(v) for v in c]) for i, c in enumerate(centres)]
-        spark.createDataFrame(rows, "prediction int, center array<double>").write.mode("overwrite").parquet(path)
-        return centres
+    stored = read_if_present(spark, path)
+    if stored is not None:
+        return np.array([r["center"] for r in stored.orderBy("prediction").collect()], dtype=np.float64)
+    centres = np.asarray(compute(), dtype=np.float64)
+    rows = [(i, [float(v) for v in c]) for i, c in enumerate(centres)]
+    spark.createDataFrame(rows, "prediction int, center array<double>").coalesce(1).write.parquet(path)
+    return centres
 
 
 def assign_cards(spark: SparkSession, source: str, root: str, centres: np.ndarray, until_done: bool = True):
@@ -126,17 +117,15 @@ def current_cards(spark: SparkSession, source: str, root: str, until_done: bool
 
 
 def daily_cluster_counts(spark: SparkSession, source: str, root: str, centres: np.ndarray,
-                         until_done: bool = True, lateness: str = MAX_LATENESS):
+                         until_done: bool = True):
     """Distinct cards per UTC day of their rating update and nearest fixed centre, in ``root/table``.
 
-    The day is the calendar day of ``updated_at`` (stored as UTC wall-clock time). The
-    watermark on the update time bounds the de-duplication state: a card's entry is dropped
-    once cards more than ``lateness`` older than the newest update seen can no longer
-    arrive. Counts are kept per (day, segment), a state that grows with days, not cards.
+    The day is the calendar day of ``updated_at`` (stored as UTC wall-clock time). Cards count
+    however late they arrive and in whatever order the files come, so the de-duplication state
+    keeps one entry per distinct card; use the RocksDB state store for very large streams.
     """
     centre_list = [[float(v) for v in c] for c in centres]
-    cards = card_stream(spark, source).withColumn("event_time", F.col("updated_at").cast("timestamp")) \
-        .withWatermark("event_time", lateness).dropDuplicates([CARD_ID, "event_time"])
+    cards = card_stream(spark, source).dropDuplicates([CARD_ID])
     cards = cards.where(complete_features(cards, OUTFIELD_SKILLS))
     assigned = with_assignment(cards, OUTFIELD_SKILLS, centre_list, distance=None)
     counts = assigned.groupBy(F.to_date("updated_at").alias("day"), "prediction") \

@@ -104,3 +104,10 @@ def test_scan_spreads_small_files(spark, scratch):
     df = scan_cards_csv(spark, scratch, escape="\\")
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert df.agg(F.count(F.lit(1))).collect()[0][0] == 20
+
+
+def test_empty_strings_nulls_and_line_breaks_come_back(spark, scratch):
+    rows = [(1, "", 5), (2, None, None), (3, "two\nlines", 7), (4, 'a "quoted", part', 8), (5, " padded ", 9)]
+    write_csv(spark.createDataFrame(rows, "id int, name string, n int"), f"{scratch}/odd")
+    back = read_csv(spark, f"{scratch}/odd", "id int, name string, n int", multi_line=True)
+    assert sorted(tuple(r) for r in back.collect()) == rows

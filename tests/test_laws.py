@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from segmenta.plans import clustering, projection
 from segmenta.plans.segmentation import load_segments
 from segmenta.schema import ALL_SKILLS, OUTFIELD_SKILLS

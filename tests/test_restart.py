@@ -35,20 +35,38 @@ CARDS = [
 def test_upsert_resumes_without_double_applying(spark, scratch):
     df = spark.createDataFrame(CARDS, CARD_SCHEMA)
     expected = {1: 11, 2: 12, 3: 14}
-    first = upsert_current_cards(spark, df, f"{scratch}/a", batches_per_commit=1, stop_after=1)
+    first = upsert_current_cards(spark, df, f"{scratch}/a", "first", batches_per_commit=1, stop_after=1)
     assert len(first) == 1
-    rest = upsert_current_cards(spark, df, f"{scratch}/a", batches_per_commit=1)
+    rest = upsert_current_cards(spark, df, f"{scratch}/a", "first", batches_per_commit=1)
     assert set(first).isdisjoint(rest)
-    again = upsert_current_cards(spark, df, f"{scratch}/a", batches_per_commit=1)
+    again = upsert_current_cards(spark, df, f"{scratch}/a", "first", batches_per_commit=1)
     assert again == []
     table = versioned.read_current(spark, f"{scratch}/a")
     assert {r["player_id"]: r["card_id"] for r in table.collect()} == expected
     assert table.columns == CARD_COLUMNS
-    upsert_current_cards(spark, df, f"{scratch}/b", batches_per_commit=None)
+    upsert_current_cards(spark, df, f"{scratch}/b", "first", batches_per_commit=None)
     one_go = versioned.read_current(spark, f"{scratch}/b")
     assert sorted(one_go.collect(), key=str) == sorted(table.collect(), key=str)
 
 
+def test_a_second_delivery_of_the_same_month_is_applied(spark, scratch):
+    root = f"{scratch}/deliveries"
+    upsert_current_cards(spark, spark.createDataFrame(CARDS[:1], CARD_SCHEMA), root, "monday")
+    later = spark.createDataFrame([card(15, 1, day(1), day(2)), card(16, 4, day(1), day(2))], CARD_SCHEMA)
+    assert upsert_current_cards(spark, later, root, "tuesday") == [202501]
+    assert {r["player_id"]: r["card_id"] for r in versioned.read_current(spark, root).collect()} == {1: 15, 4: 16}
+
+
+def test_daily_counts_do_not_depend_on_the_order_of_files(spark, scratch):
+    src, centres = f"{scratch}/unordered", np.array([[30.0] * 34, [70.0] * 34])
+    os.makedirs(src)
+    cards = [card(i, i, day(400 - 90 * i), day(400 - 90 * i), 20 + 60 * (i % 2)) for i in range(5)]
+    for i, row in enumerate(cards):
+        _drop(spark, [row], src, f"part{i}")
+    streams.daily_cluster_counts(spark, f"{src}/*/*.parquet", f"{scratch}/counts", centres)
+    assert sum(r["cards"] for r in versioned.read_current(spark, f"{scratch}/counts/table").collect()) == 5
+
+
 def test_sweep_resumes_only_missing_k(spark, scratch):
     rng = np.random.default_rng(2)
     rows = [tuple([i] + [int(v) for v in rng.integers(1, 99, size=34)]) for i in range(60)]
