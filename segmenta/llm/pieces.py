@@ -15,7 +15,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 from operator import itemgetter
 
 import numpy as np
@@ -54,6 +54,24 @@ def _flat(path: tuple) -> Iterator[int]:
             yield ids
 
 
+class Remembered(dict):
+    """Words by their segmentations: score and ids of the best, (loss, ids) of the next ones, and the least loss."""
+
+    def __init__(self, lattice: "PieceLattice"):
+        super().__init__()
+        self.lattice = lattice
+
+    def __missing__(self, word: str) -> tuple[float, tuple[int, ...], tuple, float]:
+        (score, ids), *others = self.lattice.segmentations(word)
+        losses = tuple([(score - s, other) for s, other in others])
+        known = (score, ids, losses, losses[0][0] if losses else np.inf)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(word) <= 64:
+            self[word] = known
+        return known
+
+
 class PieceLattice:
     """Pieces with log probabilities, and the best segmentations of words.
 
@@ -73,7 +91,7 @@ class PieceLattice:
         self.decoded = [
             bytes([int(n[3:5], 16)]) if k == "byte" else b"" if k == "control" else n.replace(SPACE, " ").encode() for n, k in zip(names, kinds)
         ]
-        self.remembered: dict[str, tuple[float, tuple[int, ...], tuple]] = {}
+        self.word: Remembered | None = None
 
     @classmethod
     def load(cls, model_file: str, n_best: int = N_BEST) -> "PieceLattice":
@@ -118,19 +136,6 @@ class PieceLattice:
             del waiting[wanted:]
         return found
 
-    def word(self, word: str) -> tuple[float, tuple[int, ...], tuple, float]:
-        """Score and ids of the best segmentation, (loss, ids) of the next ones, and the least loss."""
-        known = self.remembered.get(word)
-        if known is None:
-            (score, ids), *others = self.segmentations(word)
-            losses = tuple((score - s, other) for s, other in others)
-            known = (score, ids, losses, losses[0][0] if losses else np.inf)
-            if len(self.remembered) >= REMEMBERED:
-                self.remembered.clear()
-            if len(word) <= 64:
-                self.remembered[word] = known
-        return known
-
     def encode(self, text: str) -> tuple[list[int], float, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
         """Ids and score of the best segmentation, and the next ones as (score, changes).
 
@@ -139,8 +144,10 @@ class PieceLattice:
         """
         if not text:
             return [], 0.0, []
-        words = list(map(self.word, _WORD.findall(" " + text)))
-        ids = [i for known in words for i in known[1]]
+        if self.word is None:
+            self.word = Remembered(self)
+        words = list(map(self.word.__getitem__, _WORD.findall(" " + text)))
+        ids = list(chain.from_iterable([known[1] for known in words]))
         score = sum([known[0] for known in words])
         if self.n_best < 2:
             return ids, score, []
@@ -148,14 +155,14 @@ class PieceLattice:
         losses = np.array([known[3] for known in words])
         open_words = np.argpartition(losses, self.n_best - 2)[: self.n_best - 1] if len(losses) >= self.n_best else range(len(losses))
         cheapest = heapq.nsmallest(self.n_best - 1, ((o[0], int(w), k) for w in open_words for k, o in enumerate(words[w][2])))
-        at = np.cumsum([0, *[len(known[1]) for known in words]])
+        starts = {w: sum([len(known[1]) for known in words[:w]]) for _, w, _ in cheapest}
         plans = []
         for size in range(1, self.n_best):
             for plan in combinations(cheapest, size):
                 if len({w for _, w, _ in plan}) == size:
                     plans.append((sum(loss for loss, _, _ in plan), sorted((w, k) for _, w, k in plan)))
         nearest = heapq.nsmallest(self.n_best - 1, plans)
-        return ids, score, [(score - loss, [(int(at[w]), len(words[w][1]), words[w][2][k][1]) for w, k in plan]) for loss, plan in nearest]
+        return ids, score, [(score - loss, [(starts[w], len(words[w][1]), words[w][2][k][1]) for w, k in plan]) for loss, plan in nearest]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation; undoes :meth:`encode` exactly."""
