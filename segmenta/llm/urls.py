@@ -77,8 +77,9 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str,
     judged = pages.select("page_id", host("url").alias("host"), path("url").alias("path"), canonical("url").alias("canonical"))
     judged = judged.withColumn("by_rule", rule_for("host", "path", rules))
     possible = F.col("by_rule").isNull() & (F.col("host") != "") & may_contain(words, F.col("canonical"))
-    # Only possible hits carry a key; rows without one match nothing and are spread over the tasks.
-    keyed = judged.withColumn("key", F.when(possible, F.col("canonical")))
+    # Only possible hits are looked up. All others get a key of their own that no URL equals, which spreads them over the tasks.
+    nowhere = F.concat(F.lit("://"), F.xxhash64("page_id", "canonical").cast("string"))
+    keyed = judged.withColumn("key", F.when(possible, F.col("canonical")).otherwise(nowhere))
     hits = named.select(F.col("canonical").alias("key"), F.lit("block").alias("by_list"))
     return keyed.join(hits, "key", "left").select(
         "page_id", "host", "path", F.col("by_rule.rule").alias("rule"), F.coalesce("by_rule.verdict", "by_list", F.lit("allow")).alias("verdict")
