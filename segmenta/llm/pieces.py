@@ -34,38 +34,27 @@ MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 3
 
 #: Words that a worker remembers at most.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 
 #: How pieces write a space.
 SPACE = "▁"
 
 _WORD = re.compile(" *[^ \n]+| +|\n")
-_DEAD = object()
-_total = itemgetter(0)
-
-
-def _flat(path: tuple) -> Iterator[int]:
-    """Ids along a chain of (id or ids of bytes, rest of the chain)."""
-    while path:
-        ids, path = path
-        if isinstance(ids, tuple):
-            yield from ids
-        else:
-            yield ids
+_score, _ids, _loss = itemgetter(0), itemgetter(1), itemgetter(2)
 
 
 class Remembered(dict):
-    """Words by their segmentations: score and ids of the best, (loss, ids) of the next ones, and the least loss."""
+    """Words with their best segmentations. When full, it keeps only the later half of the words it met."""
 
     def __init__(self, lattice: "PieceLattice"):
         super().__init__()
         self.lattice = lattice
+        self.earlier: dict[str, tuple] = {}
 
-    def __missing__(self, word: str) -> tuple[float, tuple[int, ...], tuple, float]:
-        (score, ids), *others = self.lattice.segmentations(word)
-        losses = tuple([(score - s, other) for s, other in others])
-        known = (score, ids, losses, losses[0][0] if losses else np.inf)
-        if len(self) >= REMEMBERED:
+    def __missing__(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        known = self.earlier.get(word) or self.lattice.best(word)
+        if len(self) >= REMEMBERED // 2:
+            self.earlier = dict(self)
             self.clear()
         if len(word) <= 64:
             self[word] = known
@@ -84,10 +73,20 @@ class PieceLattice:
         total = np.log(sum(1 / (r + 3) for r in range(len(ranked))))
         self.n_best, self.names, self.kinds = n_best, names, kinds
         self.pieces = {names[i].replace(SPACE, " "): (i, -float(np.log(r + 3) + total)) for r, i in enumerate(ranked)}
-        self.prefixes = {piece[:n]: None for piece in self.pieces for n in range(1, len(piece))}
-        self.prefixes.update({piece: (p, i) for piece, (i, p) in self.pieces.items()})
+        self.longest = max(map(len, self.pieces))
         self.bytes = [names.index(f"<0x{b:02X}>") for b in range(256)]
         self.byte_cost = -float(np.log(len(ranked) + 3) + total) - 1
+        # By character: what may follow it, and the log probability and ids of the piece that ends with it, if any.
+        self.tree: dict[str, tuple[dict, float, tuple[int, ...]]] = {}
+        for c in {piece[0] for piece in self.pieces}:
+            self.tree[c] = self.single(c)
+        for piece in sorted(self.pieces, key=len):
+            following = self.tree
+            for c in piece[:-1]:
+                following = following.setdefault(c, ({}, 0.0, ()))[0]
+            if len(piece) > 1:
+                i, p = self.pieces[piece]
+                following[piece[-1]] = ({}, p, (i,))
         self.decoded = [
             bytes([int(n[3:5], 16)]) if k == "byte" else b"" if k == "control" else n.replace(SPACE, " ").encode() for n, k in zip(names, kinds)
         ]
@@ -100,40 +99,79 @@ class PieceLattice:
         kinds = ["byte" if model.is_byte(i) else "control" if model.is_control(i) or model.is_unknown(i) else "piece" for i in ids]
         return cls([model.id_to_piece(i) for i in ids], kinds, n_best)
 
+    def single(self, c: str) -> tuple[dict, float, tuple[int, ...]]:
+        """Entry of the tree for a character by itself: its piece or else its bytes."""
+        if c in self.pieces:
+            i, p = self.pieces[c]
+            return {}, p, (i,)
+        raw = c.encode()
+        return {}, self.byte_cost * len(raw), tuple([self.bytes[b] for b in raw])
+
+    def forward(self, word: str) -> tuple[list[float], list[float], list[tuple[int, tuple[int, ...]]]]:
+        """Viterbi scores from the start to each position.
+
+        Returns for each position the best score, the best score with another last piece, and the start
+        and ids of the best last piece.
+        """
+        tree, longest = self.tree, self.longest
+        best = [-np.inf] * (len(word) + 1)
+        best[0] = 0.0
+        second, last = best[:], [(0, ())] * len(best)
+        for i, first in enumerate(word):
+            if first not in tree:
+                tree[first] = self.single(first)
+            score, following, j = best[i], tree, i
+            for c in word[i : i + longest]:
+                if c not in following:
+                    break
+                following, p, ids = following[c]
+                j += 1
+                if ids:
+                    total = score + p
+                    if total > best[j]:
+                        second[j], best[j], last[j] = best[j], total, (i, ids)
+                    elif total > second[j]:
+                        second[j] = total
+        return best, second, last
+
+    def best(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        """Score and ids of the best segmentation, and how much the next best one loses.
+
+        Seen from the end, the next best leaves the best path at one place and takes the best way on from there.
+        """
+        best, second, last = self.forward(word)
+        at, path, loss = len(word), [], np.inf
+        while at:
+            if best[at] - second[at] < loss:
+                loss = best[at] - second[at]
+            at, ids = last[at]
+            path.append(ids)
+        return best[-1], tuple(chain.from_iterable(reversed(path))), loss
+
     def segmentations(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n_best`` segmentations of a word as (log probability, ids), best first."""
-        n, prefixes = len(word), self.prefixes
-        ends: list[list] = [[] for _ in range(n + 1)]  # pieces by the position where they end
-        best = [0.0]
-        for i in range(n):
-            if i:
-                best.append(max([best[start] + p for start, p, _ in ends[i]]))
-            for j in range(i + 1, n + 1):
-                piece = prefixes.get(word[i:j], _DEAD)
-                if piece is _DEAD:
-                    break
-                if piece:
-                    ends[j].append((i, *piece))
-            if word[i] not in self.pieces:
-                raw = word[i].encode()
-                ends[i + 1].append((i, self.byte_cost * len(raw), tuple(self.bytes[b] for b in raw)))
-        best.append(max([best[start] + p for start, p, _ in ends[n]]))
-        # Every waiting path has its exact final score, so only as many can matter as are still wanted.
+        best, _, _ = self.forward(word)
+        # Every waiting path knows its exact final loss, so only as many can matter as are still wanted.
         found: list[tuple[float, tuple[int, ...]]] = []
-        waiting, wanted = [(best[n], n, 0.0, ())], self.n_best
-        while waiting and wanted:
-            total, at, behind, path = waiting.pop(0)
+        waiting: list[tuple[float, int, tuple]] = [(0.0, len(word), ())]
+        while waiting and len(found) < self.n_best:
+            loss, at, path = waiting.pop(0)
             if at == 0:
-                found.append((total, tuple(_flat(path))))
-                wanted -= 1
+                ids = []
+                while path:
+                    piece, path = path
+                    ids += piece
+                found.append((best[-1] - loss, tuple(ids)))
                 continue
-            least = waiting[wanted - 1][0] if len(waiting) >= wanted else -np.inf
-            for i, p, ids in ends[at]:
-                total = best[i] + p + behind
-                if total > least:
-                    waiting.append((total, i, p + behind, (ids, path)))
-            waiting.sort(key=_total, reverse=True)
-            del waiting[wanted:]
+            loss += best[at]
+            _, p, ids = self.tree[word[at - 1]]
+            waiting.append((loss - best[at - 1] - p, at - 1, (ids, path)))
+            for start in range(max(0, at - self.longest), at - 1):
+                if word[start:at] in self.pieces:
+                    i, p = self.pieces[word[start:at]]
+                    waiting.append((loss - best[start] - p, start, ((i,), path)))
+            waiting.sort(key=_score)
+            del waiting[self.n_best - len(found) :]
         return found
 
     def encode(self, text: str) -> tuple[list[int], float, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
@@ -146,23 +184,29 @@ class PieceLattice:
             return [], 0.0, []
         if self.word is None:
             self.word = Remembered(self)
-        words = list(map(self.word.__getitem__, _WORD.findall(" " + text)))
-        ids = list(chain.from_iterable([known[1] for known in words]))
-        score = sum([known[0] for known in words])
+        found = _WORD.findall(" " + text)
+        words = list(map(self.word.__getitem__, found))
+        ids = list(chain.from_iterable(map(_ids, words)))
+        score = sum(map(_score, words))
         if self.n_best < 2:
             return ids, score, []
-        # The k best changes of a text lie among its k cheapest changes of single words and their combinations.
-        losses = np.array([known[3] for known in words])
+        # The k best changes of a text lie among its k cheapest changes of single words and their combinations,
+        # so only the k words that lose least need a search for their next segmentations.
+        losses = np.array(list(map(_loss, words)))
         open_words = np.argpartition(losses, self.n_best - 2)[: self.n_best - 1] if len(losses) >= self.n_best else range(len(losses))
-        cheapest = heapq.nsmallest(self.n_best - 1, ((o[0], int(w), k) for w in open_words for k, o in enumerate(words[w][2])))
-        starts = {w: sum([len(known[1]) for known in words[:w]]) for _, w, _ in cheapest}
+        changes = []
+        for w in map(int, open_words):
+            others = [(words[w][0] - s, w, other) for s, other in self.segmentations(found[w]) if other != words[w][1]]
+            changes += others[: self.n_best - 1]
+        cheapest = heapq.nsmallest(self.n_best - 1, changes)
+        starts = {w: sum(map(len, map(_ids, words[:w]))) for _, w, _ in cheapest}
         plans = []
         for size in range(1, self.n_best):
             for plan in combinations(cheapest, size):
                 if len({w for _, w, _ in plan}) == size:
-                    plans.append((sum(loss for loss, _, _ in plan), sorted((w, k) for _, w, k in plan)))
+                    plans.append((sum(loss for loss, _, _ in plan), sorted((w, other) for _, w, other in plan)))
         nearest = heapq.nsmallest(self.n_best - 1, plans)
-        return ids, score, [(score - loss, [(starts[w], len(words[w][1]), words[w][2][k][1]) for w, k in plan]) for loss, plan in nearest]
+        return ids, score, [(score - loss, [(starts[w], len(words[w][1]), other) for w, other in plan]) for loss, plan in nearest]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation; undoes :meth:`encode` exactly."""
