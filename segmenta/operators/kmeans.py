@@ -79,19 +79,9 @@ def fit_rows(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
 
 
 def smallest_distinct_ids(df: DataFrame, id_col: str, n: int) -> list:
-    """The n smallest distinct non-null ids, found with a bounded top-n (no full sort or shuffle).
-
-    Repeated ids can crowd a top-n, so the window grows until it holds n distinct ids or
-    covers every row.
-    """
-    ids_only = df.select(id_col).where(F.col(id_col).isNotNull())
-    window = max(4 * n, 16)
-    while True:
-        rows = ids_only.orderBy(id_col).limit(window).collect()
-        distinct = sorted({r[0] for r in rows})
-        if len(distinct) >= n or len(rows) < window:
-            return distinct[:n]
-        window *= 4
+    """The n smallest distinct non-null ids. Repeats are merged before the top-n, so only n ids are collected."""
+    ids = df.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+    return [r[0] for r in ids.orderBy(id_col).limit(n).collect()]
 
 
 def start_centres(df: DataFrame, id_col: str, features: Sequence[str], k: int) -> np.ndarray:
@@ -157,11 +147,14 @@ def _matrix(batch: pa.RecordBatch, features: list[str]) -> np.ndarray:
 
 
 def _stats_schema(d: int) -> str:
-    return "k int, cluster int, n long, wss double, sq double, " + ", ".join(f"s{j} double" for j in range(d))
+    return "k int, cluster int, n long, wss double, sq double, busy double, " + ", ".join(f"s{j} double" for j in range(d))
 
 
 def _stats_task(centre_sets: list[tuple[int, np.ndarray]], features: list[str]):
-    """Partition task: per (k, cluster) count, distance sum, squared-norm sum and feature sums."""
+    """Partition task: per (k, cluster) count, distance sum, squared-norm sum and feature sums.
+
+    ``busy`` holds the seconds spent on that k, in equal parts on its clusters.
+    """
     d = len(features)
     stacked = np.vstack([c for _, c in centre_sets])
     offsets = np.cumsum([0] + [c.shape[0] for _, c in centre_sets])
@@ -171,6 +164,7 @@ def _stats_task(centre_sets: list[tuple[int, np.ndarray]], features: list[str]):
             (np.zeros(c.shape[0], dtype=np.int64), np.zeros(c.shape[0]), np.zeros(c.shape[0]), np.zeros((c.shape[0], d)))
             for _, c in centre_sets
         ]
+        busy = np.zeros(len(centre_sets))
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -178,6 +172,7 @@ def _stats_task(centre_sets: list[tuple[int, np.ndarray]], features: list[str]):
             norms = np.einsum("ij,ij->i", x, x)
             cross = x @ stacked.T
             for i, (_, centres) in enumerate(centre_sets):
+                started = time.perf_counter()
                 m = centres.shape[0]
                 nearest, dist = _nearest(x, norms, centres, cross[:, offsets[i] : offsets[i + 1]])
                 counts, wss, sq, sums = acc[i]
@@ -187,17 +182,19 @@ def _stats_task(centre_sets: list[tuple[int, np.ndarray]], features: list[str]):
                 onehot = np.zeros((x.shape[0], m))
                 onehot[np.arange(x.shape[0]), nearest] = 1.0
                 sums += onehot.T @ x
-        ks, clusters, ns, wsss, sqs, sumss = [], [], [], [], [], []
-        for (k, _), (counts, wss, sq, sums) in zip(centre_sets, acc):
+                busy[i] += time.perf_counter() - started
+        ks, clusters, ns, wsss, sqs, times, sumss = [], [], [], [], [], [], []
+        for (k, _), (counts, wss, sq, sums), seconds in zip(centre_sets, acc, busy):
             used = np.nonzero(counts)[0]
             ks.append(np.full(used.size, k, dtype=np.int32))
             clusters.append(used.astype(np.int32))
             ns.append(counts[used])
             wsss.append(wss[used])
             sqs.append(sq[used])
+            times.append(np.full(used.size, seconds / max(used.size, 1)))
             sumss.append(sums[used])
         columns = {"k": np.concatenate(ks), "cluster": np.concatenate(clusters), "n": np.concatenate(ns),
-                   "wss": np.concatenate(wsss), "sq": np.concatenate(sqs)}
+                   "wss": np.concatenate(wsss), "sq": np.concatenate(sqs), "busy": np.concatenate(times)}
         sums_all = np.vstack(sumss) if sumss else np.zeros((0, d))
         for j in range(d):
             columns[f"s{j}"] = sums_all[:, j]
@@ -212,6 +209,7 @@ class _Stats:
     wss: np.ndarray
     sq: np.ndarray
     sums: np.ndarray
+    seconds: float = 0.0
 
     def means(self, old: np.ndarray) -> np.ndarray:
         """Cluster means; an empty cluster keeps its old centre."""
@@ -221,18 +219,16 @@ class _Stats:
         return out
 
 
-# Partial rows (tasks x clusters) up to which a pass sums them on the driver instead of in a
-# shuffle stage. Each partial row is d + 5 numbers, so this bounds the transfer to a few MB.
-DRIVER_SUM_ROWS = 50_000
-
-
 def _collect_stats(data: DataFrame, features: list[str], centre_sets: list[tuple[int, np.ndarray]]) -> dict[int, _Stats]:
+    """One pass over the data: statistics per k, each with its share of the pass's wall time.
+
+    The share follows the time that the tasks spent on each k.
+    """
     d = len(features)
+    started = time.perf_counter()
     partials = data.mapInArrow(_stats_task(centre_sets, features), _stats_schema(d))
-    sum_cols = ["n", "wss", "sq"] + [f"s{j}" for j in range(d)]
-    bound = data.rdd.getNumPartitions() * sum(c.shape[0] for _, c in centre_sets)
-    if bound > DRIVER_SUM_ROWS:
-        partials = partials.groupBy("k", "cluster").agg(*[F.sum(c).alias(c) for c in sum_cols])
+    sum_cols = ["n", "wss", "sq", "busy"] + [f"s{j}" for j in range(d)]
+    partials = partials.groupBy("k", "cluster").agg(*[F.sum(c).alias(c) for c in sum_cols])
     out = {}
     for k, centres in centre_sets:
         m = centres.shape[0]
@@ -244,6 +240,10 @@ def _collect_stats(data: DataFrame, features: list[str], centre_sets: list[tuple
         st.wss[c] += r["wss"]
         st.sq[c] += r["sq"]
         st.sums[c] += [r[f"s{j}"] for j in range(d)]
+        st.seconds += r["busy"]
+    elapsed, busy = time.perf_counter() - started, sum(st.seconds for st in out.values())
+    for st in out.values():
+        st.seconds *= elapsed / busy if busy else 0.0
     return out
 
 
@@ -352,7 +352,6 @@ def fit_reproducible(df: DataFrame, id_col: str, features: Sequence[str], ks: It
     """
     features = list(features)
     ks = sorted(set(int(k) for k in ks))
-    started = time.perf_counter()
     initial = dict(initial or {})
     missing = [k for k in ks if k not in initial]
     cached = prepare(df, features, id_col)
@@ -364,7 +363,7 @@ def fit_reproducible(df: DataFrame, id_col: str, features: Sequence[str], ks: It
                 initial[k] = base[:k]
         centres = {k: np.asarray(initial[k], dtype=np.float64) for k in ks if len(initial[k])}
         finals: dict[int, tuple[np.ndarray, _Stats]] = {}
-        done_rounds = {k: 0 for k in ks}
+        done_rounds, seconds = {k: 0 for k in ks}, {k: 0.0 for k in ks}
         active = list(centres)
         for _ in range(rounds):
             if not active:
@@ -374,6 +373,7 @@ def fit_reproducible(df: DataFrame, id_col: str, features: Sequence[str], ks: It
             for k in active:
                 moved = stats[k].means(centres[k])
                 done_rounds[k] += 1
+                seconds[k] += stats[k].seconds
                 if np.array_equal(moved, centres[k]):
                     finals[k] = (centres[k], stats[k])
                 else:
@@ -384,16 +384,16 @@ def fit_reproducible(df: DataFrame, id_col: str, features: Sequence[str], ks: It
             stats = _collect_stats(data, features, [(k, centres[k]) for k in active])
             for k in active:
                 finals[k] = (centres[k], stats[k])
+                seconds[k] += stats[k].seconds
         per_cluster = _silhouettes(data, features, finals) if evaluate else {}
-        elapsed = int(round((time.perf_counter() - started) * 1000))
         out = {}
         for k in ks:
             if k not in finals:
                 out[k] = ClusterFit(k, features, np.zeros((0, len(features))), np.zeros(0, dtype=np.int64), 0.0, None,
-                                    None, 0, elapsed)
+                                    None, 0, 0)
                 continue
             c, st = finals[k]
-            fit = ClusterFit(k, features, c, rounds=done_rounds[k], fit_ms=elapsed)
+            fit = ClusterFit(k, features, c, rounds=done_rounds[k], fit_ms=int(round(seconds[k] * 1000)))
             out[k] = _finish(fit, st, per_cluster.get(k))
         return out
     finally:

@@ -115,8 +115,8 @@ def metrics_frame(spark: SparkSession, fits: dict[int, km.ClusterFit], with_time
 def sweep_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silhouette, WSS and fit time for k = 2..17.
 
-    The sixteen fits share every pass over the data, so ``fit_ms`` is the wall time of the
-    shared fit and is the same on every row.
+    The sixteen fits share every pass over the data. ``fit_ms`` is the wall time of a k's passes, each
+    divided among the k that took part by the time that the tasks spent on them.
     """
     return metrics_frame(spark, _sweep(spark, base_dir))
 

@@ -8,7 +8,6 @@ centre.
 
 from __future__ import annotations
 
-import os
 from collections import OrderedDict
 from typing import Sequence
 
@@ -20,7 +19,7 @@ from segmenta.functions.labels import COARSE_ROLES, recode_label, role_group
 from segmenta.functions.vectors import complete_features, with_assignment
 from segmenta.operators.kmeans import ClusterFit, fit_reproducible, fit_rows
 from segmenta.schema import CARD_ID, OUTFIELD_SKILLS
-from segmenta.sources.tables import local_path, read_table
+from segmenta.sources.tables import read_table
 
 DEFAULT_K = 4
 
@@ -28,40 +27,27 @@ _FITS: "OrderedDict[tuple, dict[int, ClusterFit]]" = OrderedDict()
 _FITS_KEPT = 32
 
 
-def input_fingerprint(df: DataFrame) -> tuple | None:
-    """Identity of a DataFrame's plan and local input files, or None when it cannot be pinned down."""
-    files = []
-    for path in sorted(df.inputFiles()):
-        local = local_path(path)
-        if local is None:
-            return None
-        st = os.stat(local)
-        files.append((local, st.st_size, st.st_mtime_ns))
-    if not files:
-        return None
-    return (df.semanticHash(), tuple(files))
+def content_key(df: DataFrame) -> str:
+    """A key of the rows of ``df`` in any order: their schema, their number and the sum of their hashes."""
+    row_hash = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(row_hash)).first()
+    return f"{df.schema.simpleString()}:{rows}:{total}"
 
 
 def reproducible_fits(df: DataFrame, id_col: str, features: Sequence[str], ks: Sequence[int],
                       rounds: int = 20) -> dict[int, ClusterFit]:
-    """:func:`fit_reproducible`, remembered per input within this driver process.
+    """:func:`fit_reproducible`, remembered by the content of the input within this driver process.
 
-    The fit is a pure function of the input rows, so a repeated request over unchanged
-    local files reuses the k x d centres instead of refitting. Inputs whose files cannot be
-    checked are always refitted.
+    The fit is a pure function of the input rows, so a repeated request over the same rows
+    reuses the k x d centres instead of refitting, wherever the rows are stored.
     """
-    key = input_fingerprint(df)
-    if key is not None:
-        key = key + (id_col, tuple(features), tuple(sorted(ks)), rounds)
-        if key in _FITS:
-            _FITS.move_to_end(key)
-            return _FITS[key]
-    fits = fit_reproducible(df, id_col, features, ks, rounds)
-    if key is not None:
-        _FITS[key] = fits
+    key = (content_key(df), id_col, tuple(features), tuple(sorted(ks)), rounds)
+    if key not in _FITS:
+        _FITS[key] = fit_reproducible(df, id_col, features, ks, rounds)
         while len(_FITS) > _FITS_KEPT:
             _FITS.popitem(last=False)
-    return fits
+    _FITS.move_to_end(key)
+    return _FITS[key]
 
 
 class CardSegments:

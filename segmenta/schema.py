@@ -20,7 +20,6 @@ GK_SKILLS = ["gk_diving", "gk_reflexes", "gk_handling", "gk_speed", "gk_kicking"
 ALL_SKILLS = OUTFIELD_SKILLS + GK_SKILLS
 
 CARD_ID = "card_id"
-PREDICTION = "prediction"
 
 CARD_SCHEMA = T.StructType(
     [
@@ -40,25 +39,6 @@ CARD_SCHEMA = T.StructType(
 
 CARD_COLUMNS = [f.name for f in CARD_SCHEMA.fields]
 
-TEAM_ATTRIBUTE_SCHEMA = T.StructType(
-    [
-        T.StructField("team_attr_id", T.LongType()),
-        T.StructField("team_id", T.LongType()),
-        T.StructField("recorded_at", T.TimestampNTZType()),
-        T.StructField("build_up_play_speed", T.IntegerType()),
-        T.StructField("build_up_play_speed_class", T.StringType()),
-        T.StructField("build_up_play_dribbling", T.IntegerType()),
-        T.StructField("build_up_play_passing", T.IntegerType()),
-        T.StructField("chance_creation_passing", T.IntegerType()),
-        T.StructField("chance_creation_crossing", T.IntegerType()),
-        T.StructField("chance_creation_shooting", T.IntegerType()),
-        T.StructField("defence_pressure", T.IntegerType()),
-        T.StructField("defence_aggression", T.IntegerType()),
-        T.StructField("defence_team_width", T.IntegerType()),
-        T.StructField("defence_line_class", T.StringType()),
-    ]
-)
-
 # The eight tactical ratings used to segment clubs, in feature order.
 TEAM_STYLE_FEATURES = [
     "build_up_play_speed", "build_up_play_passing",

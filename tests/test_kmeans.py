@@ -165,3 +165,9 @@ def test_single_column_mllib_laws(spark):
     assert sum(r["size"] for r in out) == len([s for s in speeds if s is not None])
     assert all(20 <= r["center"] <= 80 for r in out)
     assert len({r["silhouette"] for r in out}) == 1
+
+
+def test_start_ids_are_distinct_however_often_one_repeats(spark):
+    ids = spark.createDataFrame([(1,)] * 500 + [(None,), (7,), (3,), (9,)], "id long")
+    assert km.smallest_distinct_ids(ids, "id", 3) == [1, 3, 7]
+    assert km.smallest_distinct_ids(ids, "id", 9) == [1, 3, 7, 9]

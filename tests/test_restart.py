@@ -7,7 +7,7 @@ import numpy as np
 
 from segmenta.operators import kmeans as km
 from segmenta.plans.current_cards import upsert_current_cards
-from segmenta.plans.jobs import restartable_sweep
+from segmenta.plans.jobs import restartable_sweep, sweep_restart_job
 from segmenta.schema import CARD_COLUMNS, CARD_SCHEMA, OUTFIELD_SKILLS
 from segmenta.sources import versioned
 from segmenta.streaming import cards as streams
@@ -80,6 +80,17 @@ def test_sweep_resumes_only_missing_k(spark, scratch):
     assert sorted(final.collect()) == sorted(whole.collect())
 
 
+def test_sweep_starts_anew_when_the_cards_at_a_path_change(spark, scratch):
+    def sweep(skills):
+        cards = [card(i, i, day(i), day(i), skill) for i, skill in enumerate(skills)]
+        spark.createDataFrame(cards, CARD_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/changing/player_cards.parquet")
+        return {r["k"]: r["wss"] for r in sweep_restart_job(spark, f"{scratch}/changing").collect()}
+
+    first, second = sweep(range(20, 60, 2)), sweep(range(20, 80, 3))
+    assert first[2] != second[2]
+    assert sweep(range(20, 60, 2)) == first
+
+
 def _drop(spark, rows, folder, name):
     spark.createDataFrame(rows, CARD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
 
