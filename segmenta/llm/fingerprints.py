@@ -10,13 +10,15 @@ word weights over the summed maxima. The share of equal slots estimates it.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,39 +28,93 @@ from segmenta.sources.tables import read_table
 #: Slots of a fingerprint. The likeness has a standard error of at most 0.5 / sqrt(SLOTS).
 SLOTS = 64
 
-#: Words are hashed to this many columns of draws.
-COLUMNS = 1 << 15
+#: Words whose draws a worker remembers: those met first for good, all others until the room is used up.
+KEPT, HELD = 1 << 16, 3 << 15
+
+#: Words of a text that are compared at a time.
+WORDS_PER_STEP = 512
 
 #: Rows of one range of ids, the unit in which neighbours meet.
 ROWS_PER_RANGE = 2_000
 
 
-def draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per hashed word and slot: gamma(2, 1) draws r and log c, and uniform draws b. The seed is fixed."""
-    rng = np.random.default_rng(20)
-    shape = (COLUMNS, SLOTS)
-    r, c = rng.gamma(2.0, 1.0, shape), rng.gamma(2.0, 1.0, shape)
-    return r.astype(np.float32), np.log(c).astype(np.float32), rng.random(shape, np.float32)
+def draws(hashes: np.ndarray) -> np.ndarray:
+    """Per 64-bit word hash and slot: gamma(2, 1) draws r and log c, and uniform draws b.
+
+    Each hash starts a counter-based generator of its own, so every word has draws of its own. A
+    gamma(2, 1) draw is the negative log of a product of two uniform ones.
+    """
+    x = hashes[:, None] + np.arange(1, 5 * SLOTS // 2 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    # 23 bits and a half are exact in 32-bit floats and lie strictly between 0 and 1.
+    u = (((x.view(np.uint32) >> np.uint32(9)).astype(np.float32) + np.float32(0.5)) * np.float32(2**-23)).reshape(-1, 5, SLOTS)
+    return np.stack([-np.log(u[:, 0] * u[:, 1]), np.log(-np.log(u[:, 2] * u[:, 3])), u[:, 4]], 1)
+
+
+class Draws:
+    """The draws of words, remembered for ``HELD`` of them.
+
+    ``once`` is when a word rings that occurs once, as most words of a text do.
+    """
+
+    def __init__(self):
+        self.known: dict[bytes, int] = {}
+        self.hashes, self.once = np.zeros(HELD, np.uint64), np.zeros((HELD, SLOTS), np.float32)
+        self.table = np.zeros((HELD, 3, SLOTS), np.float32)
+
+    def places(self, words: list[bytes]) -> np.ndarray:
+        """Where the figures of at most ``WORDS_PER_STEP`` different words stand until the next call."""
+        if len(self.known) + len(words) > HELD:
+            while len(self.known) > KEPT:
+                self.known.popitem()
+        places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            start, end = len(self.known), len(self.known) + len(new)
+            names = [words[i] for i in new.tolist()]
+            self.hashes[start:end] = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
+            found = draws(self.hashes[start:end])
+            self.table[start:end], self.once[start:end], places[new] = found, _rings(np.float32(0), found)[1], np.arange(start, end)
+            self.known.update(zip(names, range(start, end)))
+        return places
+
+
+@cache
+def remembered_draws() -> Draws:
+    """One memory for all tasks of a Python worker."""
+    return Draws()
+
+
+def _rings(weights: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Level and log time at which words of the given log counts ring."""
+    rate, log_c, b = found[:, 0], found[:, 1], found[:, 2]
+    level = np.floor(weights / rate + b)
+    return level, log_c - rate * (level - b) - rate
 
 
-def fingerprint(text: bytes, r: np.ndarray, log_c: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The sampled (word, weight level) of each slot as 32-bit numbers; all ones for a text without words.
+def fingerprint(text: bytes, known: Draws) -> np.ndarray:
+    """The sampled (word, weight level) of each slot, hashed to 32 bits; all ones for a text without words.
 
     The order and the spacing of words don't matter, letter case neither.
     """
-    counts: Counter = Counter()
-    for word, n in Counter(lower_words(text)).items():
-        counts[zlib.crc32(word) % COLUMNS] += n
-    if not counts:
-        return np.full(SLOTS, 0xFFFFFFFF, np.uint32)
-    columns = np.array(sorted(counts), np.int64)
-    weights = np.log(np.array([counts[c] for c in columns.tolist()], np.float32))[:, None]
-    rate = r[columns]
-    level = np.floor(weights / rate + b[columns])
-    ring = log_c[columns] - rate * (level - b[columns]) - rate
-    first = ring.argmin(axis=0)
-    slots = np.arange(SLOTS)
-    return (columns[first] * 65_537 + level[first, slots].astype(np.int64)).astype(np.uint32)
+    counts = Counter(lower_words(text))
+    sampled, earliest, slots = np.full(SLOTS, 0xFFFFFFFF, np.uint32), np.full(SLOTS, np.inf, np.float32), np.arange(SLOTS)
+    words = sorted(counts)
+    for i in range(0, len(words), WORDS_PER_STEP):
+        part = words[i : i + WORDS_PER_STEP]
+        places, weights = known.places(part), np.log(np.array([counts[w] for w in part], np.float32))
+        ring = known.once[places]
+        often = np.flatnonzero(weights)
+        ring[often] = _rings(weights[often, None], known.table[places[often]])[1]
+        first = ring.argmin(axis=0)
+        chosen = places[first]
+        level = np.floor(weights[first] / known.table[chosen, 0, slots] + known.table[chosen, 2, slots])
+        names = (known.hashes[chosen] ^ level.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        sooner = ring[first, slots] < earliest
+        sampled[sooner], earliest[sooner] = names[sooner], ring[first, slots][sooner]
+    return sampled
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -113,16 +169,16 @@ def splice(text: str, successor: str) -> str:
 
 
 def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tables = draws()
+    known = remembered_draws()
     before = None
     for batch in batches:
         out = []
         for doc_id, text, borrowed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "borrowed"))):
             text = text or ""
-            own = fingerprint(text.encode(), *tables)
+            own = fingerprint(text.encode(), known)
             if before:
                 edited = splice(before[1], text).encode()
-                other = fingerprint(edited, *tables)
+                other = fingerprint(edited, known)
                 out.append((before[0], len(before[1]), hashlib.sha256(edited).hexdigest(), before[2].tobytes().hex(), other.tobytes().hex(), likeness(before[2], other), likeness(before[2], own)))
             before = None if borrowed else (doc_id, text, own)
         columns = [list(c) for c in zip(*out)] or [[] for _ in _COLUMNS]
@@ -138,9 +194,9 @@ def fingerprint_texts(documents: DataFrame, column: str = "fingerprint") -> Data
     rows = documents.drop(column)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = draws()
+        known = remembered_draws()
         for part, texts in text_rows(batches):
-            found = [fingerprint(t, *tables).tobytes().hex() for t in texts]
+            found = [fingerprint(t, known).tobytes().hex() for t in texts]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], [*part.schema.names, column])
 
     return rows.mapInArrow(add, schema_with(rows, f"`{column}` string"))

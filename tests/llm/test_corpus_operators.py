@@ -33,15 +33,23 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 def test_fingerprints_estimate_weighted_similarity():
-    tables = fingerprints.draws()
+    known = fingerprints.Draws()
     a, b = ("x y z " * 3 + " ".join(f"a{i}" for i in range(30))), ("x y " * 5 + " ".join(f"a{i}" for i in range(10, 45)))
     ca, cb = Counter(a.split()), Counter(b.split())
     true = sum((ca & cb).values()) / sum((ca | cb).values())
-    near = fingerprints.likeness(*(fingerprints.fingerprint(t.encode(), *tables) for t in (a, b)))
+    near = fingerprints.likeness(*(fingerprints.fingerprint(t.encode(), known) for t in (a, b)))
     assert abs(near - true) < 0.2
     assert fingerprints.splice("abcde", "XYZ") == "abcXY" and fingerprints.splice("abcd", "X") == "abX"
 
 
+def test_long_texts_without_a_common_word_are_not_alike():
+    known = fingerprints.Draws()
+    a, b = (fingerprints.fingerprint(" ".join(f"{x}{i}" for i in range(50_000)).encode(), known) for x in "ab")
+    assert fingerprints.likeness(a, b) == 0
+    half = fingerprints.fingerprint(" ".join(f"a{i}" for i in range(25_000, 75_000)).encode(), fingerprints.Draws())
+    assert abs(fingerprints.likeness(a, half) - 1 / 3) < 0.2
+
+
 def test_successors_go_down_and_around(spark):
     documents = spark.createDataFrame([(i, f"t{i}") for i in range(50)], "doc_id long, text string")
     rows = fingerprints.with_successors(documents, rows_per_range=7).collect()
