@@ -131,12 +131,18 @@ def with_successors(documents: DataFrame, rows_per_range: int = ROWS_PER_RANGE)
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     keys = documents.select(key.alias("key"))
-    seen = keys.agg(F.count("*").alias("n"), F.max("key").alias("top")).first()
-    n_ranges = max(1, seen["n"] // rows_per_range)
+    n_ranges = max(1, keys.count() // rows_per_range)
     shares = [i / n_ranges for i in range(1, n_ranges)]
-    tops = keys.approxQuantile("key", shares, 0.2 / n_ranges) if shares else []
-    tops = np.unique(np.array([int(t) for t in tops if int(t) < seen["top"]], np.int64))
-    top = seen["top"]
+    # Quantiles are doubles and may equal no id; they only cut roughly.
+    cuts = keys.approxQuantile("key", shares, 0.2 / n_ranges) if shares else []
+    cuts = np.unique(np.array([min(int(c), 2**63 - 1) for c in cuts], np.int64))
+
+    @F.pandas_udf("int")
+    def rough(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy(np.int64), "left"))
+
+    highest = sorted(r["top"] for r in keys.groupBy(rough("key")).agg(F.max("key").alias("top")).collect())
+    tops, top = np.array(highest[:-1], np.int64), max(highest, default=None)
 
     @F.pandas_udf("array<struct<range:int,borrowed:boolean>>")
     def places(ids: pd.Series) -> pd.Series:

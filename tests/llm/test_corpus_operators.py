@@ -57,6 +57,13 @@ def test_successors_go_down_and_around(spark):
     assert follows == {i: (i - 1) % 50 for i in range(50)}
 
 
+def test_ids_that_no_double_can_hold_have_successors(spark):
+    ids = [2**62 + 1_001 * i + 1 for i in range(50)]
+    rows = fingerprints.with_successors(spark.createDataFrame([(i, "t") for i in ids], "doc_id long, text string"), rows_per_range=7).collect()
+    follows = {a["doc_id"]: b["doc_id"] for a, b in zip(rows, rows[1:]) if not a["borrowed"]}
+    assert follows == {i: ids[n - 1] for n, i in enumerate(ids)}
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, "ab c"[i % 4].strip() or None, "w " * (1 + i % 37)) for i in range(2_000)]
     sized = mixing.word_counts(spark.createDataFrame([*rows, (9_999, "a", None)], "doc_id long, source string, text string"))
