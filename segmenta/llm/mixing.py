@@ -29,16 +29,17 @@ SHARE, MOST_COPIES = 1.5, 2
 BITS, LEVELS = 10, 3
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """(doc_id, source, size): the number of words of each whole text; null texts have none."""
+def word_counts(documents: DataFrame, *kept: str) -> DataFrame:
+    """(doc_id, source, *kept, size): the number of words of each whole text; null texts have none."""
+    names = ["doc_id", "source", *kept]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_rows(batches):
             sizes = pa.array([len(t.split()) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), sizes], ["doc_id", "source", "size"])
+            yield pa.RecordBatch.from_arrays([*map(part.column, names), sizes], [*names, "size"])
 
-    rows = documents.select("doc_id", "source", "text")
-    return rows.mapInArrow(count, schema_with(rows.drop("text"), "size bigint"))
+    rows = documents.select(*dict.fromkeys([*names, "text"]))
+    return rows.mapInArrow(count, schema_with(rows.select(names), "size bigint"))
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES) -> DataFrame:
@@ -151,12 +152,13 @@ def mix_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed(documents: DataFrame) -> DataFrame:
     """``documents`` repeated or left out as the mix demands, with the same columns.
 
-    Ids must be unique: a row follows the decision for its id.
+    Ids may repeat or be null: rows that share id and source are taken equally often.
     """
-    sized = written(word_counts(documents), "mix-sizes")
-    copies = choose_copies(sized, source_targets(sized)).where("copies > 0").select(F.col("doc_id").alias("of_id"), "copies")
+    others = [c for c in documents.columns if c != "text"]
+    rows = documents.select("doc_id", "source", "text", F.struct(*others).alias("others"))
+    sized = written(word_counts(rows, "text", "others"), "mix-sizes")
     return (
-        documents.join(copies, F.col("doc_id").eqNullSafe(F.col("of_id")))
-        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(documents.columns)
+        choose_copies(sized, source_targets(sized)).where("copies > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("text", "others.*").select(documents.columns)
     )

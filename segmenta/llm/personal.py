@@ -158,20 +158,22 @@ def learn_values(found: DataFrame, documents: DataFrame) -> DataFrame:
     return values.groupBy("value").agg(best.alias("kind"))
 
 
-def find_personal(documents: DataFrame) -> DataFrame:
+def find_personal(documents: DataFrame, whole: bool = False) -> DataFrame:
     """(row, doc_id, base, spans): arrays of (start, kind, end), sorted; ``kind`` is a place in ``KINDS``.
 
     ``row`` tells apart rows that share an id. ``spans`` holds the base matches and the identifiers
-    found by context, which get the kind of the cue that scored best.
+    found by context, which get the kind of the cue that scored best. ``whole`` adds ``document``, the
+    row itself, so that nothing has to be joined back by an id.
     """
-    found = find_base(documents.select("doc_id", "text"))
+    carried = ["document"] if whole else []
+    found = find_base(documents.select("doc_id", "text", *[F.struct("*").alias(c) for c in carried]))
     tagged = lambda col, kind: F.transform(
         col,
         lambda s: F.struct(s["start"].alias("start"), kind(s).alias("kind"), s["end"].alias("end"), _cue(F.col("plain"), s["start"]).alias("cue"), s["value"].alias("value")),
     )
     found = written(
         found.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id",
+            F.monotonically_increasing_id().alias("row"), "doc_id", *carried,
             tagged("base", lambda s: s["kind"]).alias("seeds"), tagged("others", lambda s: F.lit(None).cast("int")).alias("others"),
         ),
         "personal-found",
@@ -182,9 +184,9 @@ def find_personal(documents: DataFrame) -> DataFrame:
         .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("new"))
     )
     bare = F.transform("seeds", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    base = found.select("row", "doc_id", bare.alias("base"))
+    base = found.select("row", "doc_id", *carried, bare.alias("base"))
     return base.join(new, "row", "left").select(
-        "row", "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("new", F.array().cast("array<struct<start:int,kind:int,end:int>>")))).alias("spans")
+        "row", "doc_id", *carried, "base", F.array_sort(F.concat("base", F.coalesce("new", F.array().cast("array<struct<start:int,kind:int,end:int>>")))).alias("spans")
     )
 
 
@@ -219,8 +221,10 @@ def _masked(text: Column, spans: Column) -> Column:
 def masked(documents: DataFrame) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced by its kind, such as ``<email>``; same columns.
 
-    Ids must be unique. Texts without personal data, null ones among them, stay as they are.
+    Ids may repeat or be null. Texts without personal data, null ones among them, stay as they are.
     """
-    spans = find_personal(documents).where(F.size("spans") > 0).select(F.col("doc_id").alias("of_id"), "spans")
-    joined = documents.join(spans, F.col("doc_id").eqNullSafe(F.col("of_id")), "left")
-    return joined.withColumn("text", F.when(F.col("spans").isNotNull(), _masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))).select(documents.columns)
+    text = F.col("document.text")
+    hidden = F.when(F.size("spans") > 0, _masked(text, F.col("spans"))).otherwise(text)
+    return find_personal(documents, whole=True).select(
+        *[(hidden if c == "text" else F.col("document").getField(c)).alias(c) for c in documents.columns]
+    )

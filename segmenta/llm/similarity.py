@@ -247,7 +247,19 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar_groups(read_table(spark, base_dir, "documents"), words=3, percent=90)
 
 
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each repeated id, the least by its columns; rows without an id all stay."""
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    repeated = written(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return documents
+    least = F.min(F.struct(*documents.columns)).alias("least")
+    kept = documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(least).select("least.*")
+    return documents.join(repeated, "doc_id", "left_anti").select(documents.columns).union(kept)
+
+
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` without near copies: of each group, the one with the smallest id stays."""
+    """``documents`` without repeated ids and near copies: of each group, the one with the smallest id stays."""
+    documents = one_row_per_id(documents)
     groups = similar_groups(documents, words, percent).where("component_id != doc_id").select("doc_id")
     return documents.join(groups, "doc_id", "left_anti").select(documents.columns)

@@ -96,6 +96,18 @@ def test_cues_lead_to_identifiers_without_a_plain_form(spark):
     assert hidden[0] == "mine. Phone: <phone> ok" and hidden[102] is None
 
 
+def test_repeated_and_missing_ids_do_not_multiply_rows(spark):
+    # Addresses are made up for the test.
+    rows = [*[(1, "a", "write to a@b.org")] * 3, *[(None, "a", f"{'x ' * i}c{i}@d.org") for i in range(10)], (None, "a", "no address in this text"), (2, "a", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    hidden = Counter((r["doc_id"], r["text"]) for r in personal.masked(documents).collect())
+    assert hidden == Counter([*[(1, "write to <email>")] * 3, *[(None, "x " * i + "<email>") for i in range(10)], (None, "no address in this text"), (2, None)])
+    taken = Counter((r["doc_id"], r["text"]) for r in mixing.mixed(documents).collect())
+    assert taken and all(taken[r[0], r[2]] in (n, 2 * n) for r, n in Counter(rows).items())
+    single = Counter(r["doc_id"] for r in similarity.one_of_each_group(documents).collect())
+    assert single == {1: 1, 2: 1, None: 11}
+
+
 def test_segmentations_are_the_best_and_decode_exactly(spark):
     lattice = pieces.PieceLattice.load(pieces.default_model(), 4)
 
