@@ -1,11 +1,13 @@
 """Toxic text by a weighted grammar of clauses rather than by isolated words.
 
-Four small transducers read the words of a clause as tags and rewrite them in turn:
+Five small transducers read the words of a clause as tags and rewrite them in turn:
 
 * negation: "not an idiot" is no insult;
 * reported speech: "he called them an idiot" repeats one;
 * target: "you idiot", "those morons" aims one at somebody;
-* threat: "I will kill you" needs an intention, a violent verb and a target.
+* intention: "will burn" announces violence;
+* threat: "I will kill you" needs an intention, a violent verb and a target, which "we will burn the
+  old files" lacks. A subject is no target; "te voy a matar" and "ich werde dich töten" name theirs first.
 
 Listed insults are joined by words that the labelled texts teach, weighted by how much likelier
 they are in toxic texts; this also covers languages for which nothing is listed. The transducers are composed once into a single transducer, so a clause is read once. Its outputs are
@@ -56,6 +58,9 @@ you your you're yours they them their he she him her his those these people all
 du ihr dich euch sie tu toi vous ils elles te usted ustedes ellos eres
 """.split()
 
+#: Targets that are never the subject of a clause, so they count before an intention too.
+OBJECTS = "te dich euch".split()
+
 #: Words that turn a statement round.
 NEGATIONS = "not isn't aren't wasn't never no don't nobody nicht kein keine pas jamais nunca".split()
 
@@ -73,13 +78,14 @@ MAX_LEARNT, FULL_ODDS = 5_000, 5.0
 
 _TAGS = {
     **dict.fromkeys(TARGETS, "target"),
+    **dict.fromkeys(OBJECTS, "object"),
     **dict.fromkeys(NEGATIONS, "not"),
     **dict.fromkeys(REPORTS, "report"),
     **dict.fromkeys(INTENTIONS, "intend"),
     **dict.fromkeys(THREATS, "violence"),
 }
 _LISTED = {**dict.fromkeys(INSULTS, 1.0), **dict.fromkeys(THREATS, 1.0)}
-_SYMBOLS = ("word", "target", "not", "report", "intend", "violence", *FINDINGS)
+_SYMBOLS = ("word", "target", "object", "not", "report", "intend", "violence", "attack", *FINDINGS)
 _LETTERS = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
 
@@ -117,18 +123,35 @@ def pairs_in_order(pairs: dict[tuple[int, int], int]) -> Iterator[tuple[int, int
         done += 1
 
 
-def within(opener: str, reach: int, rewrite: dict[str, str]) -> Transducer:
-    """Rewrites symbols that follow ``opener`` at a distance of at most ``reach``; all others pass."""
-    idle = {s: (reach if s == opener else 0, s) for s in _SYMBOLS}
-    live = [{s: (reach if s == opener else left - 1, rewrite.get(s, s)) for s in _SYMBOLS} for left in range(1, reach + 1)]
+def within(openers: tuple[str, ...], reach: int, rewrite: dict[str, str]) -> Transducer:
+    """Rewrites symbols that follow one of ``openers`` at a distance of at most ``reach``; all others pass."""
+    idle = {s: (reach if s in openers else 0, s) for s in _SYMBOLS}
+    live = [{s: (reach if s in openers else left - 1, rewrite.get(s, s)) for s in _SYMBOLS} for left in range(1, reach + 1)]
     return Transducer((idle, *live))
 
 
-NEGATION = within("not", 4, {"insult": "negated insult", "violence": "word"})
-REPORTED = within("report", 12, {"insult": "reported insult", "violence": "word"})
-INTENDED = within("intend", 4, {"violence": "threat"})
-AIMED = within("target", 4, {"insult": "aimed insult"})
-GRAMMAR = NEGATION.then(REPORTED).then(INTENDED).then(AIMED)
+def threats() -> Transducer:
+    """Turns an attack into a threat where its target stands: after the verb, between intention and verb, or as an object before."""
+    idle, named, intended, aimed, waiting = range(5)
+    plain = {s: "word" if s == "attack" else s for s in _SYMBOLS}
+
+    def state(own: int, changes: dict[str, int], threat: tuple[str, ...] = ()) -> dict[str, tuple[int, str]]:
+        return {s: (changes.get(s, own), "threat" if s in threat else plain[s]) for s in _SYMBOLS}
+
+    return Transducer((
+        state(idle, {"object": named, "intend": intended, "attack": waiting}),
+        state(named, {"intend": aimed}, ("attack",)),
+        state(intended, {"target": aimed, "object": aimed, "attack": waiting}),
+        state(aimed, {"intend": intended}, ("attack",)),
+        state(waiting, {"target": intended, "object": intended}, ("target", "object")),
+    ))
+
+
+NEGATION = within(("not",), 4, {"insult": "negated insult", "violence": "word"})
+REPORTED = within(("report",), 12, {"insult": "reported insult", "violence": "word"})
+INTENDED = within(("intend",), 4, {"violence": "attack"})
+AIMED = within(("target", "object"), 4, {"insult": "aimed insult"})
+GRAMMAR = NEGATION.then(REPORTED).then(INTENDED).then(AIMED).then(threats())
 
 
 def clause_findings(text: str, learnt: dict[str, float] | None = None) -> Counter:
@@ -152,7 +175,7 @@ def clause_findings(text: str, learnt: dict[str, float] | None = None) -> Counte
         tags = [_TAGS.get(w) or ("insult" if w in triggers else "word") for w in words]
         for word, said in zip(words, GRAMMAR.read(tags)):
             if said in FINDINGS:
-                found[said] += _LISTED.get(word) or learnt[word]
+                found[said] += _LISTED.get(word) or learnt.get(word, 1.0)
     return found
 
 

@@ -34,6 +34,10 @@ def test_grammar_tells_aimed_negated_and_reported_insults_apart():
     assert said("That was not stupid.") == {"negated insult"}
     assert said("The paper wrote that the mayor was a clown") == {"reported insult"}
     assert said("I will kill you") == {"threat"}
+    for text in ("We will burn the old files", "She is going to beat the eggs", "You will kill the process"):
+        assert said(text) == set()
+    for text in ("They will burn the house and all of you", "Te voy a matar", "Ich werde dich töten", "We will kill them"):
+        assert said(text) == {"threat"}
     assert said("He is right. What a moron!") == {"insult"}
     assert said("A clownfish swims") == said("") == set()
 
