@@ -134,26 +134,30 @@ def learn_values(found: DataFrame, documents: DataFrame) -> DataFrame:
     """(value, kind) of identifiers that the cues of the seeds give away.
 
     ``found`` has ``seeds`` and ``others`` as arrays of (kind, cue, value). A cue's score is the share
-    of all its occurrences in ``documents`` that lead to personal data of a kind.
+    of all its occurrences in ``documents`` that lead to personal data of a kind. Accepted values are
+    seeds too: a word before enough of them becomes a cue if its own score is accepted.
     """
     seeds = found.select(F.inline("seeds")).where("cue != ''")
     others = written(found.select(F.inline("others")).where("cue != ''").groupBy("cue", "value").count(), "personal-others")
     hits = seeds.groupBy("kind", "cue").agg(F.count("*").alias("hits"), F.count_distinct("value").alias("seeds"))
-    hits = hits.where(F.col("seeds") >= CUE_SEEDS).join(others.select("cue").distinct(), "cue", "left_semi")
     hits = written(hits, "personal-hits")
+    # Only words before enough different values can ever become cues.
+    most = hits.groupBy("cue").agg(F.max("seeds").alias("seeds"))
+    able = others.groupBy("cue").agg(F.count("*").alias("open")).join(most, "cue", "left")
+    able = written(able.where(F.col("open") + F.coalesce("seeds", F.lit(0)) >= CUE_SEEDS).select("cue"), "personal-able")
     words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("cue"))
-    totals = words.join(hits.select("cue").distinct(), "cue", "left_semi").groupBy("cue").agg(F.count("*").alias("total"))
-    cues = written(hits.join(totals, "cue"), "personal-cues")
-    edges = written(others.join(cues.select("cue").distinct(), "cue", "left_semi"), "personal-edges")
-    scores = cues.select("kind", "cue", (F.col("hits") / (F.col("total") + 1)).alias("score"))
+    totals = written(words.groupBy("cue").agg(F.count("*").alias("total")).join(able, "cue", "left_semi"), "personal-totals")
+    edges = written(others.join(able, "cue", "left_semi"), "personal-edges")
+    scores = hits.where(F.col("seeds") >= CUE_SEEDS).join(totals, "cue").select("kind", "cue", (F.col("hits") / (F.col("total") + 1)).alias("score"))
     for _ in range(ROUNDS):
         linked = edges.join(scores, "cue")
         values = linked.groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log1p(-F.least("score", F.lit(0.999)))))).alias("score"))
         values = written(values.where(F.col("score") >= ACCEPT), "personal-values")
-        gained = edges.join(values, "value").groupBy("kind", "cue").agg(F.sum(F.col("count") * F.col("score")).alias("gained"))
-        scores = cues.join(gained, ["kind", "cue"], "left").select(
-            "kind", "cue", ((F.col("hits") + F.coalesce("gained", F.lit(0.0))) / (F.col("total") + 1)).alias("score")
-        )
+        gained = edges.join(values, "value").groupBy("kind", "cue").agg(F.sum(F.col("count") * F.col("score")).alias("gained"), F.count("*").alias("learnt"))
+        cues = hits.join(gained, ["kind", "cue"], "full").na.fill(0, ["hits", "seeds", "gained", "learnt"]).join(totals, "cue")
+        cues = cues.withColumn("score", (F.col("hits") + F.col("gained")) / (F.col("total") + 1))
+        induced = (F.col("seeds") + F.col("learnt") >= CUE_SEEDS) & (F.col("score") >= ACCEPT)
+        scores = cues.where((F.col("seeds") >= CUE_SEEDS) | induced).select("kind", "cue", "score")
     best = F.max_by("kind", F.struct("score", -F.col("kind")))
     return values.groupBy("value").agg(best.alias("kind"))
 

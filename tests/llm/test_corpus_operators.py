@@ -96,6 +96,15 @@ def test_cues_lead_to_identifiers_without_a_plain_form(spark):
     assert hidden[0] == "mine. Phone: <phone> ok" and hidden[102] is None
 
 
+def test_accepted_values_teach_new_cues(spark):
+    # Numbers are made up for the test.
+    texts = [f"phone: +1 (555) 123-{1000 + i}" for i in range(40)]
+    texts += [f"{cue} 555-010{i}" for i in range(4) for cue in ("phone:", "extension", "extension")] + ["extension 555-0199", "room 555-0200"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["s"] for r in personal.find_personal(documents).select("doc_id", personal.spans_text("spans").alias("s")).collect()}
+    assert found[len(texts) - 2] == "phone:10:18" and found[len(texts) - 1] == ""
+
+
 def test_repeated_and_missing_ids_do_not_multiply_rows(spark):
     # Addresses are made up for the test.
     rows = [*[(1, "a", "write to a@b.org")] * 3, *[(None, "a", f"{'x ' * i}c{i}@d.org") for i in range(10)], (None, "a", "no address in this text"), (2, "a", None)]
