@@ -67,7 +67,7 @@ class WordFirst:
             for word, count in zip(words, counts):
                 for gram in n_grams(word, n):
                     totals[gram] += count
-            self.n_grams[n] = dict(zip(totals, log_frequencies(np.array(list(totals.values())).reshape(-1, len(languages)))))
+            self.n_grams[n] = dict(zip(totals, log_frequencies(np.array(list(totals.values())).reshape(len(totals), len(languages)))))
         self.remembered: dict[str, np.ndarray] = {}
 
     def unseen(self, word: str) -> np.ndarray:
