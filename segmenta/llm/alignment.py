@@ -218,6 +218,19 @@ def added_up(row: np.ndarray, a: np.ndarray, b: np.ndarray, times: np.ndarray) -
     return row[starts], a[starts], b[starts], np.add.reduceat(times, starts) if len(starts) else times
 
 
+class Places(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        self.new.append(word)
+        return place
+
+
 class AlignedWords:
     """Words met so far with their tokens, groups and links."""
 
@@ -226,20 +239,17 @@ class AlignedWords:
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places = Places()
         self.groups: list[str] = []
         self.figures, self.links, self.bytes = array("q"), array("q"), 0  # four figures a word, three a link
 
-    def learn(self, words: set[str]) -> None:
-        """Aligns those of ``words`` that are new, all at once."""
-        if self.bytes > REMEMBERED_BYTES:
-            self.clear()
-        new = sorted(words - self.places.keys(), key=lambda word: word[-1].isspace())
+    def learn(self) -> None:
+        """Aligns the new words, all at once."""
+        new, self.places.new = self.places.new, []
         found = Alignment(new, self.vocabularies)
         row, a, b, times = found.links()
         figures = [found.per_word(r) for r in (found.a.row, found.b.row, found.group_row, row)]
         groups = found.groups()
-        self.places.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
         self.groups += groups
         self.figures.frombytes(np.column_stack(figures).tobytes())
         self.links.frombytes(np.column_stack([a, b, times]).tobytes())
@@ -247,9 +257,11 @@ class AlignedWords:
 
     def align(self, texts: list[str | None]) -> dict[str, np.ndarray | list | tuple]:
         """Token and group numbers, groups and links of whole texts."""
+        if self.bytes > REMEMBERED_BYTES:
+            self.clear()
         words = [_WORD.findall(" " + text) if text else [] for text in texts]
-        self.learn(set(chain.from_iterable(words)))
         places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int64)
+        self.learn()
         row = np.repeat(np.arange(len(texts)), list(map(len, words)))
         figures = np.frombuffer(self.figures, np.int64).reshape(-1, 4)
         lost = np.zeros(len(texts), bool)
