@@ -42,3 +42,13 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/segmenta/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written to a fresh folder under the shared root and read back.
+
+    Later steps read files instead of computing the rows again, and survive the loss of an executor.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
