@@ -11,8 +11,8 @@ assigned to its nearest final centre.
 Every round is one Spark job over the cached input. A ``mapInArrow`` task computes,
 for its partition, the distances to the centres of *all* requested k at once and
 emits only per-cluster partial sums (count, feature sums, squared norms, distance
-sums); Spark adds the partials with a grouped aggregation and only the k x d centres
-reach the driver. With integer-valued features the sums are exact in any order, so the
+sums) as one row; these rows are added up in a tree, so that the driver adds a few dozen
+at most. With integer-valued features the sums are exact in any order, so the
 result does not depend on partitioning or row order. Distances are summed in feature
 order, bit-for-bit like :func:`segmenta.functions.vectors.squared_distance`, so the
 native assignment expression used by reports agrees with the fit exactly.
@@ -146,25 +146,17 @@ def _matrix(batch: pa.RecordBatch, features: list[str]) -> np.ndarray:
     )
 
 
-def _stats_schema(d: int) -> str:
-    return "k int, cluster int, n long, wss double, sq double, busy double, " + ", ".join(f"s{j} double" for j in range(d))
-
-
 def _stats_task(centre_sets: list[tuple[int, np.ndarray]], features: list[str]):
-    """Partition task: per (k, cluster) count, distance sum, squared-norm sum and feature sums.
+    """Partition task: one row with the packed statistics of all k.
 
-    ``busy`` holds the seconds spent on that k, in equal parts on its clusters.
+    Per cluster they are its rows, distance sum, squared-norm sum and feature sums; the seconds spent on each k follow.
     """
     d = len(features)
     stacked = np.vstack([c for _, c in centre_sets])
     offsets = np.cumsum([0] + [c.shape[0] for _, c in centre_sets])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc = [
-            (np.zeros(c.shape[0], dtype=np.int64), np.zeros(c.shape[0]), np.zeros(c.shape[0]), np.zeros((c.shape[0], d)))
-            for _, c in centre_sets
-        ]
-        busy = np.zeros(len(centre_sets))
+        totals, busy = np.zeros((len(stacked), 3 + d)), np.zeros(len(centre_sets))
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -173,36 +165,43 @@ def _stats_task(centre_sets: list[tuple[int, np.ndarray]], features: list[str]):
             cross = x @ stacked.T
             for i, (_, centres) in enumerate(centre_sets):
                 started = time.perf_counter()
-                m = centres.shape[0]
-                nearest, dist = _nearest(x, norms, centres, cross[:, offsets[i] : offsets[i + 1]])
-                counts, wss, sq, sums = acc[i]
-                counts += np.bincount(nearest, minlength=m)
-                wss += np.bincount(nearest, weights=dist, minlength=m)
-                sq += np.bincount(nearest, weights=norms, minlength=m)
+                m, own = centres.shape[0], slice(offsets[i], offsets[i + 1])
+                nearest, dist = _nearest(x, norms, centres, cross[:, own])
                 onehot = np.zeros((x.shape[0], m))
                 onehot[np.arange(x.shape[0]), nearest] = 1.0
-                sums += onehot.T @ x
+                totals[own, 0] += np.bincount(nearest, minlength=m)
+                totals[own, 1] += np.bincount(nearest, weights=dist, minlength=m)
+                totals[own, 2] += np.bincount(nearest, weights=norms, minlength=m)
+                totals[own, 3:] += onehot.T @ x
                 busy[i] += time.perf_counter() - started
-        ks, clusters, ns, wsss, sqs, times, sumss = [], [], [], [], [], [], []
-        for (k, _), (counts, wss, sq, sums), seconds in zip(centre_sets, acc, busy):
-            used = np.nonzero(counts)[0]
-            ks.append(np.full(used.size, k, dtype=np.int32))
-            clusters.append(used.astype(np.int32))
-            ns.append(counts[used])
-            wsss.append(wss[used])
-            sqs.append(sq[used])
-            times.append(np.full(used.size, seconds / max(used.size, 1)))
-            sumss.append(sums[used])
-        columns = {"k": np.concatenate(ks), "cluster": np.concatenate(clusters), "n": np.concatenate(ns),
-                   "wss": np.concatenate(wsss), "sq": np.concatenate(sqs), "busy": np.concatenate(times)}
-        sums_all = np.vstack(sumss) if sumss else np.zeros((0, d))
-        for j in range(d):
-            columns[f"s{j}"] = sums_all[:, j]
-        yield pa.RecordBatch.from_pydict(columns)
+        yield pa.RecordBatch.from_pydict({"packed": [np.append(totals, busy).tobytes()]})
 
     return task
 
 
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partition task: the sum of packed statistics, as one row."""
+    total = 0
+    for batch in batches:
+        total = sum((np.frombuffer(row) for row in batch.column("packed").to_pylist()), start=total)
+    yield pa.RecordBatch.from_pydict({"packed": pa.array([total.tobytes()] if np.ndim(total) else [], pa.binary())})
+
+
+# Partial sums that one task, or in the end the driver, adds up.
+_FAN_IN = 64
+
+
+def _tree_sum(partials: DataFrame, parts: int) -> np.ndarray:
+    """The sum of packed statistics, one row from each of ``parts`` partitions, added up in a tree.
+
+    Each level moves one small row per task. The tree is as deep as the number of partitions asks for.
+    """
+    while parts > _FAN_IN:
+        parts = -(-parts // _FAN_IN)
+        partials = partials.repartition(parts).mapInArrow(_added, "packed binary")
+    return sum(np.frombuffer(r["packed"]) for r in partials.collect())
+
+
 @dataclass
 class _Stats:
     counts: np.ndarray
@@ -224,26 +223,16 @@ def _collect_stats(data: DataFrame, features: list[str], centre_sets: list[tuple
 
     The share follows the time that the tasks spent on each k.
     """
-    d = len(features)
     started = time.perf_counter()
-    partials = data.mapInArrow(_stats_task(centre_sets, features), _stats_schema(d))
-    sum_cols = ["n", "wss", "sq", "busy"] + [f"s{j}" for j in range(d)]
-    partials = partials.groupBy("k", "cluster").agg(*[F.sum(c).alias(c) for c in sum_cols])
-    out = {}
-    for k, centres in centre_sets:
-        m = centres.shape[0]
-        out[k] = _Stats(np.zeros(m, dtype=np.int64), np.zeros(m), np.zeros(m), np.zeros((m, d)))
-    for r in partials.collect():
-        st = out[r["k"]]
-        c = r["cluster"]
-        st.counts[c] += r["n"]
-        st.wss[c] += r["wss"]
-        st.sq[c] += r["sq"]
-        st.sums[c] += [r[f"s{j}"] for j in range(d)]
-        st.seconds += r["busy"]
-    elapsed, busy = time.perf_counter() - started, sum(st.seconds for st in out.values())
-    for st in out.values():
-        st.seconds *= elapsed / busy if busy else 0.0
+    total = _tree_sum(data.mapInArrow(_stats_task(centre_sets, features), "packed binary"), data.rdd.getNumPartitions())
+    busy = total[-len(centre_sets):]
+    rows = total[:-len(centre_sets)].reshape(-1, 3 + len(features))
+    seconds = busy * (time.perf_counter() - started) / max(busy.sum(), 1e-9)
+    out, at = {}, 0
+    for (k, centres), spent in zip(centre_sets, seconds):
+        own = rows[at:at + len(centres)]
+        out[k] = _Stats(own[:, 0].astype(np.int64), own[:, 1], own[:, 2], own[:, 3:], float(spent))
+        at += len(centres)
     return out
 
 
@@ -333,11 +322,14 @@ def prepare(df: DataFrame, features: Sequence[str], id_col: str | None = None) -
     Small inputs arrive in fewer partitions than the cluster has cores; they are spread
     round-robin so that every pass uses the whole cluster. Large inputs keep their splits.
     """
-    data = df.select(*([id_col] if id_col else []), *features)
+    data = df.select(*([id_col] if id_col else []), *features).persist(StorageLevel.MEMORY_AND_DISK)
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
-    return data.persist(StorageLevel.MEMORY_AND_DISK)
+    if data.rdd.getNumPartitions() >= cores:
+        return data
+    spread = data.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    data.unpersist()
+    return spread
 
 
 def fit_reproducible(df: DataFrame, id_col: str, features: Sequence[str], ks: Iterable[int],
@@ -415,6 +407,27 @@ def evaluate_centres(df: DataFrame, features: Sequence[str], centre_sets: dict[i
         data.unpersist()
 
 
+def moved_rows(df: DataFrame, features: Sequence[str], pairs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]) -> dict[int, int]:
+    """Per k, the rows whose nearest centres in two fits are not partners.
+
+    ``pairs`` holds, per k, both sets of centres and the place of each first centre's partner in the second set.
+    """
+    features = list(features)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moved = dict.fromkeys(pairs, 0)
+        for batch in batches:
+            x = _matrix(batch, features)
+            norms = np.einsum("ij,ij->i", x, x)
+            for k, (first, second, partner) in pairs.items():
+                a, b = (_nearest(x, norms, c, x @ c.T)[0] for c in (first, second))
+                moved[k] += int((partner[a] != b).sum())
+        yield pa.RecordBatch.from_pydict({"k": pa.array(moved, pa.int32()), "moved": pa.array(moved.values(), pa.int64())})
+
+    counted = df.select(*features).mapInArrow(task, "k int, moved long").groupBy("k").agg(F.sum("moved").alias("moved"))
+    return dict.fromkeys(pairs, 0) | {r["k"]: r["moved"] for r in counted.collect()}
+
+
 def fit_mllib(vectors: DataFrame, k: int, seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
               init_steps: int = 2, features_col: str = "features") -> np.ndarray:
     """Fit MLlib's k-means (k-means|| start) and return its centres as a k' x d array (k' <= k)."""

@@ -78,13 +78,13 @@ def wss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean squared-Euclidean silhouette of the k = 4 fit (null with one non-empty cluster)."""
-    fit = load_segments(spark, base_dir).fit
+    fit = load_segments(spark, base_dir, evaluate=True).fit
     return spark.createDataFrame([(fit.k, fit.silhouette)], "k int, silhouette double")
 
 
 def silhouette_per_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette within each non-empty k = 4 cluster."""
-    fit = load_segments(spark, base_dir).fit
+    fit = load_segments(spark, base_dir, evaluate=True).fit
     per = fit.cluster_silhouette if fit.cluster_silhouette is not None else np.full(fit.n_clusters, np.nan)
     rows = [(i, int(fit.sizes[i]), None if np.isnan(per[i]) else float(per[i]))
             for i in range(fit.n_clusters) if fit.sizes[i] > 0]

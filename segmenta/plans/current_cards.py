@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmenta.plans.segmentation import content_key
 from segmenta.schema import CARD_COLUMNS, CARD_ID
 from segmenta.sources import versioned
-from segmenta.sources.tables import read_table, table_path, work_dir
+from segmenta.sources.tables import read_table, work_dir
 
 
 def monthly_batches(ingested: Column) -> Column:
@@ -47,9 +48,13 @@ def upsert_current_cards(spark: SparkSession, cards: DataFrame, root: str, deliv
 
 
 def current_cards_upsert_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Merge all cards, batch by batch in arrival order, into a current-card table; return the table."""
+    """Merge all cards, batch by batch in arrival order, into a current-card table; return the table.
+
+    The delivery is named by its content, so a rerun applies nothing twice, and a table that has grown is applied anew.
+    """
     root = root or work_dir(spark, "current_cards")
-    upsert_current_cards(spark, read_table(spark, base_dir, "player_cards"), root, table_path(base_dir, "player_cards"))
+    cards = read_table(spark, base_dir, "player_cards")
+    upsert_current_cards(spark, cards, root, content_key(cards))
     return versioned.read_current(spark, root).select(*CARD_COLUMNS)
 
 

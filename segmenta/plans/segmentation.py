@@ -35,15 +35,15 @@ def content_key(df: DataFrame) -> str:
 
 
 def reproducible_fits(df: DataFrame, id_col: str, features: Sequence[str], ks: Sequence[int],
-                      rounds: int = 20) -> dict[int, ClusterFit]:
+                      rounds: int = 20, evaluate: bool = True) -> dict[int, ClusterFit]:
     """:func:`fit_reproducible`, remembered by the content of the input within this driver process.
 
     The fit is a pure function of the input rows, so a repeated request over the same rows
     reuses the k x d centres instead of refitting, wherever the rows are stored.
     """
-    key = (content_key(df), id_col, tuple(features), tuple(sorted(ks)), rounds)
+    key = (content_key(df), id_col, tuple(features), tuple(sorted(ks)), rounds, evaluate)
     if key not in _FITS:
-        _FITS[key] = fit_reproducible(df, id_col, features, ks, rounds)
+        _FITS[key] = fit_reproducible(df, id_col, features, ks, rounds, evaluate)
         while len(_FITS) > _FITS_KEPT:
             _FITS.popitem(last=False)
     _FITS.move_to_end(key)
@@ -54,16 +54,16 @@ class CardSegments:
     """Cards segmented by k-means on their outfield skills.
 
     ``centres`` may be given (for instance from an MLlib fit); otherwise the reproducible
-    fit with ``k`` clusters is used.
+    fit with ``k`` clusters is used, with its silhouette if ``evaluate`` is set.
     """
 
     def __init__(self, cards: DataFrame, k: int = DEFAULT_K, centres: np.ndarray | None = None,
-                 features: Sequence[str] = OUTFIELD_SKILLS, rounds: int = 20):
+                 features: Sequence[str] = OUTFIELD_SKILLS, rounds: int = 20, evaluate: bool = False):
         self.cards = cards
         self.features = list(features)
         if centres is None:
             self.fit = reproducible_fits(fit_rows(cards, CARD_ID, self.features), CARD_ID, self.features, [k],
-                                         rounds)[k]
+                                         rounds, evaluate)[k]
             centres = self.fit.centres
         else:
             self.fit = None
@@ -109,5 +109,5 @@ class CardSegments:
         return rows.distinct()
 
 
-def load_segments(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> CardSegments:
-    return CardSegments(read_table(spark, base_dir, "player_cards"), k)
+def load_segments(spark: SparkSession, base_dir: str, k: int = DEFAULT_K, evaluate: bool = False) -> CardSegments:
+    return CardSegments(read_table(spark, base_dir, "player_cards"), k, evaluate=evaluate)

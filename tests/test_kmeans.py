@@ -171,3 +171,14 @@ def test_start_ids_are_distinct_however_often_one_repeats(spark):
     ids = spark.createDataFrame([(1,)] * 500 + [(None,), (7,), (3,), (9,)], "id long")
     assert km.smallest_distinct_ids(ids, "id", 3) == [1, 3, 7]
     assert km.smallest_distinct_ids(ids, "id", 9) == [1, 3, 7, 9]
+
+
+def test_sums_from_many_partitions_are_added_in_a_tree(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    rows = spark.createDataFrame([(i, *map(int, v)) for i, v in enumerate(rng.integers(0, 99, (300, 2)))], "id long, a int, b int")
+    whole = km.fit_reproducible(rows.coalesce(1), "id", ["a", "b"], [3, 5])
+    monkeypatch.setattr(km, "_FAN_IN", 3)
+    spread = km.fit_reproducible(rows.repartition(40), "id", ["a", "b"], [3, 5])
+    for k in (3, 5):
+        assert np.array_equal(whole[k].centres, spread[k].centres) and np.array_equal(whole[k].sizes, spread[k].sizes)
+        assert np.isclose(whole[k].wss, spread[k].wss)

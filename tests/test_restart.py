@@ -6,7 +6,7 @@ import os
 import numpy as np
 
 from segmenta.operators import kmeans as km
-from segmenta.plans.current_cards import upsert_current_cards
+from segmenta.plans.current_cards import current_cards_upsert_job, upsert_current_cards
 from segmenta.plans.jobs import restartable_sweep, sweep_restart_job
 from segmenta.schema import CARD_COLUMNS, CARD_SCHEMA, OUTFIELD_SKILLS
 from segmenta.sources import versioned
@@ -121,3 +121,12 @@ def test_streams_restart_and_ignore_resent_and_late_cards(spark, scratch):
     daily = {(r["day"], r["prediction"]): r["cards"] for r in versioned.read_current(spark, f"{scratch}/day/table").collect()}
     assert sum(daily.values()) == 5
     assert daily[(datetime.date(2025, 1, 21), 0)] == 1
+
+
+def test_upsert_applies_a_table_that_has_grown(spark, scratch):
+    def current(rows):
+        spark.createDataFrame(rows, CARD_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/grown/player_cards.parquet")
+        return sorted(current_cards_upsert_job(spark, f"{scratch}/grown", f"{scratch}/lasting").collect())
+
+    assert len(current(CARDS[:2])) < 3
+    assert current(CARDS) == sorted(current_cards_upsert_job(spark, f"{scratch}/grown", f"{scratch}/fresh").collect())
