@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 from itertools import repeat
 
 import numpy as np
@@ -22,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm.common import lower_words, schema_with, text_rows
+from segmenta.llm.common import lower_words, schema_with, sent, text_rows
 from segmenta.sources.tables import read_table
 
 #: Slots of a fingerprint. The likeness has a standard error of at most 0.5 / sqrt(SLOTS).
@@ -34,8 +33,8 @@ KEPT, HELD = 1 << 16, 3 << 15
 #: Words of a text that are compared at a time.
 WORDS_PER_STEP = 512
 
-#: Rows of one range of ids, the unit in which neighbours meet.
-ROWS_PER_RANGE = 2_000
+#: Rows of one range of ids, the unit in which neighbours meet, and most ranges: beyond, they hold more rows.
+ROWS_PER_RANGE, MAX_RANGES = 2_000, 8_192
 
 
 def draws(hashes: np.ndarray) -> np.ndarray:
@@ -61,11 +60,16 @@ class Draws:
 
     def __init__(self):
         self.known: dict[bytes, int] = {}
+        self.hashes: np.ndarray | None = None  # room is made where words are first asked for
+
+    def make_room(self) -> None:
         self.hashes, self.once = np.zeros(HELD, np.uint64), np.zeros((HELD, SLOTS), np.float32)
         self.table = np.zeros((HELD, 3, SLOTS), np.float32)
 
     def places(self, words: list[bytes]) -> np.ndarray:
         """Where the figures of at most ``WORDS_PER_STEP`` different words stand until the next call."""
+        if self.hashes is None:
+            self.make_room()
         if len(self.known) + len(words) > HELD:
             while len(self.known) > KEPT:
                 self.known.popitem()
@@ -81,12 +85,6 @@ class Draws:
         return places
 
 
-@cache
-def remembered_draws() -> Draws:
-    """One memory for all tasks of a Python worker."""
-    return Draws()
-
-
 def _rings(weights: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Level and log time at which words of the given log counts ring."""
     rate, log_c, b = found[:, 0], found[:, 1], found[:, 2]
@@ -125,13 +123,13 @@ def with_successors(documents: DataFrame, rows_per_range: int = ROWS_PER_RANGE)
     """(doc_id, text, range, borrowed) such that every text's successor stands in its own range.
 
     The successor is the document with the next lower id; the lowest one is followed by the highest.
-    Ids are cut into ranges of about ``rows_per_range`` rows; the top document of each range is lent
+    Ids are cut into ranges of about ``rows_per_range`` rows, or more beyond MAX_RANGES; the top document of each range is lent
     to the range above it, so that no task ever needs more than a range. Rows come sorted by
     (range, borrowed, id descending, text). Null ids count as the lowest.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     keys = documents.select(key.alias("key"))
-    n_ranges = max(1, keys.count() // rows_per_range)
+    n_ranges = min(MAX_RANGES, max(1, keys.count() // rows_per_range))
     shares = [i / n_ranges for i in range(1, n_ranges)]
     # Quantiles are doubles and may equal no id; they only cut roughly.
     cuts = keys.approxQuantile("key", shares, 0.2 / n_ranges) if shares else []
@@ -174,8 +172,7 @@ def splice(text: str, successor: str) -> str:
     return text[: len(text) - half] + successor[:half]
 
 
-def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = remembered_draws()
+def _fingerprint_rows(batches: Iterator[pa.RecordBatch], known: Draws) -> Iterator[pa.RecordBatch]:
     before = None
     for batch in batches:
         out = []
@@ -198,9 +195,10 @@ _COLUMNS = [None, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(
 def fingerprint_texts(documents: DataFrame, column: str = "fingerprint") -> DataFrame:
     """``documents`` with the fingerprint of every whole text in hexadecimal; null counts as empty."""
     rows = documents.drop(column)
+    fetch = sent(documents.sparkSession, Draws())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = remembered_draws()
+        known = fetch()
         for part, texts in text_rows(batches):
             found = [fingerprint(t, known).tobytes().hex() for t in texts]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], [*part.schema.names, column])
@@ -218,4 +216,5 @@ def edit_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
         rows.select("doc_id"),
         "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
     )
-    return rows.mapInArrow(_fingerprint_rows, schema)
+    fetch = sent(spark, Draws())
+    return rows.mapInArrow(lambda batches: _fingerprint_rows(batches, fetch()), schema)

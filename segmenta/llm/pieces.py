@@ -53,7 +53,7 @@ class Remembered(dict):
 
     def __missing__(self, word: str) -> tuple[float, tuple[int, ...], float]:
         known = self.earlier.get(word) or self.lattice.best(word)
-        if len(self) >= REMEMBERED // 2:
+        if len(self) >= self.lattice.remembered // 2:
             self.earlier = dict(self)
             self.clear()
         if len(word) <= 64:
@@ -68,10 +68,10 @@ class PieceLattice:
     without a piece are written as bytes, at the cost of one rare piece for each byte.
     """
 
-    def __init__(self, names: list[str], kinds: list[str], n_best: int = N_BEST):
+    def __init__(self, names: list[str], kinds: list[str], n_best: int = N_BEST, remembered: int = REMEMBERED):
         ranked = [i for i, kind in enumerate(kinds) if kind == "piece"]
         total = np.log(sum(1 / (r + 3) for r in range(len(ranked))))
-        self.n_best, self.names, self.kinds = n_best, names, kinds
+        self.n_best, self.names, self.kinds, self.remembered = n_best, names, kinds, remembered
         self.pieces = {names[i].replace(SPACE, " "): (i, -float(np.log(r + 3) + total)) for r, i in enumerate(ranked)}
         self.longest = max(map(len, self.pieces))
         self.bytes = [names.index(f"<0x{b:02X}>") for b in range(256)]
@@ -93,11 +93,11 @@ class PieceLattice:
         self.word: Remembered | None = None
 
     @classmethod
-    def load(cls, model_file: str, n_best: int = N_BEST) -> "PieceLattice":
+    def load(cls, model_file: str, n_best: int = N_BEST, remembered: int = REMEMBERED) -> "PieceLattice":
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         kinds = ["byte" if model.is_byte(i) else "control" if model.is_control(i) or model.is_unknown(i) else "piece" for i in ids]
-        return cls([model.id_to_piece(i) for i in ids], kinds, n_best)
+        return cls([model.id_to_piece(i) for i in ids], kinds, n_best, remembered)
 
     def single(self, c: str) -> tuple[dict, float, tuple[int, ...]]:
         """Entry of the tree for a character by itself: its piece or else its bytes."""
@@ -220,15 +220,16 @@ def default_model() -> str:
 _RESULT = "ids array<int>, score double, alternatives array<struct<score:double,changes:array<struct<at:int,length:int,ids:array<int>>>>>"
 
 
-def encode_texts(documents: DataFrame, model_file: str | None = None, n_best: int = N_BEST) -> DataFrame:
+def encode_texts(documents: DataFrame, model_file: str | None = None, n_best: int = N_BEST, remembered: int = REMEMBERED) -> DataFrame:
     """``documents`` with its ``text`` replaced by piece ids, their score, and the next best segmentations.
 
-    Whole texts are encoded; null and empty ones have no pieces. The driver reads ``model_file``.
+    Whole texts are encoded; null and empty ones have no pieces. The driver reads ``model_file``. Each Python worker
+    remembers ``remembered`` words, at about half a kilobyte each. Columns ``ids``, ``score`` and ``alternatives`` are replaced.
     """
     rows = documents.drop("ids", "score", "alternatives")
     kept = [c for c in rows.columns if c != "text"]
     schema = schema_with(rows.select(kept), _RESULT)
-    fetch = sent(documents.sparkSession, PieceLattice.load(model_file or default_model(), n_best))
+    fetch = sent(documents.sparkSession, PieceLattice.load(model_file or default_model(), n_best, remembered))
     change = pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
     alternative = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
 
