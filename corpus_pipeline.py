@@ -17,7 +17,7 @@ from segmenta.sources.tables import read_table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out texts that the quality ranking, learnt from ``labels``, rejects."""
     ranking = quality.train_ranking(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    return quality.score_quality(docs, ranking, "quality").where(F.col("quality") >= quality.ACCEPT).drop("quality")
+    return quality.score_quality(docs, ranking, "_text_quality").where(F.col("_text_quality") >= quality.ACCEPT).drop("_text_quality")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the texts as ids of vocabulary pieces."""
-    return pieces.encode_texts(docs)
+    """Writes the texts as ids of vocabulary pieces, with fewer words in memory: workers still hold that of earlier stages."""
+    return pieces.encode_texts(docs, remembered=50_000)
 
 
 STAGES = [
