@@ -5,53 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.functions.labels import COARSE_ROLE_NAMES, COARSE_ROLES, FINE_ROLES, FIXED_ROLE_PAIRING, label_role
+from segmenta.functions.labels import COARSE_ROLE_NAMES, COARSE_ROLES, FINE_ROLES, FIXED_ROLE_PAIRING, label_role, recode_label, role_group
+from segmenta.functions.vectors import complete_features
 from segmenta.operators import agreement as agr
 from segmenta.operators import reports as rep
 from segmenta.plans import duckdb_text as _sql
-from segmenta.plans.reports import RECODED_SELECT_SQL, role_group_rows
+from segmenta.plans.reports import RECODED_SELECT_SQL
 from segmenta.plans.segmentation import CardSegments, load_segments
+from segmenta.schema import CARD_ID
 from segmenta.sources.csv import read_csv, write_csv
-from segmenta.sources.tables import work_dir
+from segmenta.sources.tables import stored, work_dir
 
 
-def _coarse_matches(seg: CardSegments) -> tuple[DataFrame, DataFrame]:
-    rows = seg.report_rows(with_role=True, columns=["position"]).select("role_group", "position", "prediction")
-    distribution = rep.group_distribution(role_group_rows(seg.cards))
-    contingency = rep.cluster_contingency(rows)
-    pairing = agr.majority_pairing(agr.role_cluster_counts(rows))
-    matches = agr.match_cluster_counts(distribution, contingency, pairing)
-    sizes = rows.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
-    return matches, sizes
+def role_cells(seg: CardSegments, taxonomy: dict = COARSE_ROLES) -> DataFrame:
+    """(role_group, position, prediction, n): distinct cards per role, label and cluster, from one pass over the cards.
+
+    Cards that lack an outfield skill have a null ``prediction``. The table is written, as all reports on
+    agreement are sums over it; its size depends on the roles and clusters alone.
+    """
+    cluster = F.when(complete_features(seg.cards, seg.features), F.col("prediction"))
+    cards = seg.assign(seg.cards).select(
+        CARD_ID, role_group(F.col("position"), taxonomy).alias("role_group"), recode_label(F.col("position")).alias("position"), cluster.alias("prediction"))
+    return stored(cards.distinct().groupBy("role_group", "position", "prediction").agg(F.count(F.lit(1)).alias("n")), "role-cells")
+
+
+def _summed(cells: DataFrame, *keys: str) -> DataFrame:
+    """Cards per combination of ``keys``, those without one left out."""
+    return cells.dropna(subset=list(keys)).groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
+def _coarse_matches(cells: DataFrame) -> DataFrame:
+    counted = lambda *keys: _summed(cells, *keys).withColumnRenamed("n", "count")
+    pairing = agr.majority_pairing(_summed(cells, "role_group", "prediction"))
+    return agr.match_cluster_counts(counted("role_group", "position"), counted("prediction", "position"), pairing)
 
 
 def match_cluster_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each label of each coarse role: its distinct rows and how many sit in the role's cluster."""
-    matches, _ = _coarse_matches(load_segments(spark, base_dir))
-    return matches
+    return _coarse_matches(role_cells(load_segments(spark, base_dir)))
 
 
 def cluster_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recall and precision of each coarse role against the cluster holding most of its rows."""
-    matches, sizes = _coarse_matches(load_segments(spark, base_dir))
-    return agr.agreement(matches, sizes)
+    cells = role_cells(load_segments(spark, base_dir))
+    return agr.agreement(_coarse_matches(cells), _summed(cells, "prediction"))
 
 
 def cluster_agreement_fine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recall of each of the twelve fine roles against the cluster holding most of its rows."""
-    seg = load_segments(spark, base_dir)
-    rows = seg.report_rows(taxonomy=FINE_ROLES, columns=["position"])
-    counts = agr.role_cluster_counts(rows)
-    pairing = agr.majority_pairing(counts)
-    size = counts.groupBy("role_group").agg(F.sum("n").alias("role_size"))
-    matched = counts.join(pairing, "role_group").where(F.col("prediction") == F.col("cluster")) \
-        .select("role_group", F.col("n").alias("matched"))
-    out = pairing.join(size, "role_group").join(matched, "role_group", "left")
-    return out.select(
-        F.col("role_group").cast("int"), F.col("cluster").cast("int"),
-        F.coalesce(F.col("matched"), F.lit(0)).cast("long").alias("matched"),
-        F.col("role_size").cast("long"),
-        F.try_divide(F.coalesce(F.col("matched"), F.lit(0)), F.col("role_size")).cast("double").alias("recall"),
+    counts = _summed(role_cells(load_segments(spark, base_dir), FINE_ROLES), "role_group", "prediction")
+    paired = agr.majority_pairing(counts).join(counts, "role_group").groupBy("role_group", "cluster").agg(
+        F.sum(F.when(F.col("prediction") == F.col("cluster"), F.col("n"))).alias("matched"), F.sum("n").alias("role_size"))
+    return paired.select(
+        F.col("role_group").cast("int"), F.col("cluster").cast("int"), "matched", "role_size",
+        F.try_divide("matched", "role_size").cast("double").alias("recall"),
     )
 
 
@@ -82,9 +89,10 @@ def role_recall(contingency: DataFrame, distribution: DataFrame, pairing: dict[s
 def role_recall_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the contingency and role-group reports as CSV, read them back and report each role's recall."""
     out_dir = out_dir or work_dir(spark, "role_recall")
-    seg = load_segments(spark, base_dir)
-    contingency = rep.cluster_contingency(seg.report_rows(columns=["position"]))
-    distribution = rep.group_distribution(role_group_rows(seg.cards))
+    cells = role_cells(load_segments(spark, base_dir))
+    counted = lambda *keys: _summed(cells, *keys).withColumnRenamed("n", "count")
+    contingency = rep.percent_of_total(counted("prediction", "position"))
+    distribution = rep.percent_of_total(counted("role_group", "position"), by=["role_group"])
     write_csv(contingency, f"{out_dir}/cluster_count")
     write_csv(distribution, f"{out_dir}/correct_position")
     contingency_back = read_csv(spark, f"{out_dir}/cluster_count",

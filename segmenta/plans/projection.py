@@ -11,13 +11,18 @@ from segmenta.plans import duckdb_text as _sql
 from segmenta.plans.reports import export_rows
 from segmenta.plans.segmentation import load_segments
 from segmenta.schema import ALL_SKILLS, WINE_VIEW_FEATURES
-from segmenta.sources.tables import read_table
+from segmenta.sources.tables import read_table, stored
+
+
+def _complete_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled-export rows with all 40 skills present, written once: their statistics and scores both read them."""
+    rows = export_rows(load_segments(spark, base_dir))
+    return stored(rows.where(complete_features(rows, ALL_SKILLS)), "export-rows")
 
 
 def standardized_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled-export rows with all 40 skills present, each skill as a z-score (population deviation)."""
-    rows = export_rows(load_segments(spark, base_dir))
-    rows = rows.where(complete_features(rows, ALL_SKILLS))
+    rows = _complete_export(spark, base_dir)
     scaling = fit_scaling(rows, ALL_SKILLS)
     return rows.select("player_name", "prediction", *scaling.z_columns())
 
@@ -30,8 +35,7 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _projected(spark: SparkSession, base_dir: str, n: int = 3) -> tuple[DataFrame, Components]:
     """Complete export rows with their z-scores, and the components, from one statistics pass."""
-    rows = export_rows(load_segments(spark, base_dir))
-    rows = rows.where(complete_features(rows, ALL_SKILLS))
+    rows = _complete_export(spark, base_dir)
     scaling, comps = standardized_components(rows, ALL_SKILLS, n)
     return rows.select("player_name", "prediction", *scaling.z_columns()), comps
 

@@ -50,9 +50,12 @@ def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def role_group_rows(cards: DataFrame) -> DataFrame:
-    """All cards (null skills included) in a coarse role group, recoded, exact repeats once."""
-    tagged = cards.withColumn("role_group", role_group(F.col("position"), COARSE_ROLES))
-    return recoded_distinct(tagged.where(F.col("role_group").isNotNull()))
+    """Card id, label and coarse role group of all cards in one (null skills included), exact repeats once.
+
+    Rows that share a card id are copies, so a few columns are enough to find the repeats.
+    """
+    tagged = cards.select(CARD_ID, recode_label(F.col("position")).alias("position"), role_group(F.col("position"), COARSE_ROLES).alias("role_group"))
+    return tagged.where(F.col("role_group").isNotNull()).distinct()
 
 
 def group_distribution(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -130,3 +130,25 @@ def test_upsert_applies_a_table_that_has_grown(spark, scratch):
 
     assert len(current(CARDS[:2])) < 3
     assert current(CARDS) == sorted(current_cards_upsert_job(spark, f"{scratch}/grown", f"{scratch}/fresh").collect())
+
+
+def test_upsert_rewrites_only_the_buckets_of_changed_keys(spark, scratch):
+    root = f"{scratch}/buckets"
+    rows = lambda *players: spark.createDataFrame([card(100 + p, p, day(p % 9), day(p % 9)) for p in players], CARD_SCHEMA)
+    versioned.upsert(rows(*range(200)), root, 0, "player_id", ["updated_at", "card_id"], n_buckets=16)
+    before = set(versioned.read_current(spark, root).inputFiles())
+    late, newer = card(1, 7, day(-50), day(90)), card(999, 7, day(50), day(90))
+    for version, row in enumerate((late, newer), 1):
+        versioned.upsert(spark.createDataFrame([row], CARD_SCHEMA), root, version, "player_id", ["updated_at", "card_id"])
+    after = versioned.read_current(spark, root)
+    assert len(before - set(after.inputFiles())) == 1  # both cards are of one player
+    found = {r["player_id"]: r["card_id"] for r in after.collect()}
+    assert found == {p: 100 + p for p in range(200)} | {7: 999}
+    versioned.upsert(rows(), root, 3, "player_id", ["updated_at", "card_id"])
+    assert versioned.read_current(spark, root).count() == 200
+
+
+def test_an_empty_table_keeps_its_columns(spark, scratch):
+    versioned.upsert(spark.createDataFrame([], CARD_SCHEMA), f"{scratch}/none", 0, "player_id", ["updated_at"])
+    table = versioned.read_current(spark, f"{scratch}/none")
+    assert table.columns == CARD_COLUMNS and not table.count()
