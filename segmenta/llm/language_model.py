@@ -222,7 +222,7 @@ def describe(counts: DataFrame, ends: int) -> Corpus:
     class_types = np.array([*(1 for _ in own), *(r["types"] for r in endings), 0, 1], float)
     class_tokens[classes.other] = words + ends - class_tokens.sum()
     class_types[classes.other] = types + 1 - class_types.sum()
-    return Corpus(words + ends, types + (ends > 0), ends, frequent, classes, class_tokens, class_types, once / (once + 2 * twice) if twice else 0.5)
+    return Corpus(words + ends, types + (ends > 0), ends, frequent, classes, class_tokens, class_types, once / (once + 2 * twice) if once and twice else 0.5)
 
 
 def _averaged(texts: DataFrame, classes: Classes, shares: np.ndarray, start: LogBilinear, rate: float, rounds: int) -> LogBilinear:

@@ -57,3 +57,8 @@ def test_language_model_is_normalised(spark):
     z = 22 + 0.1 * (corpus.types + 1)
     assert math.isclose(scored[3]["base_score"], math.log10(5.1 / z)) and scored[3]["n_tokens"] == 1
     assert scored[0]["n_known"] == scored[0]["n_tokens"] == 7 and scored[0]["score"] < 0
+
+
+def test_unknown_words_cost_something_when_no_word_occurs_once(spark):
+    counts = spark.createDataFrame([(b"red", 2), (b"green", 4), (b"blue", 2)], "word binary, n long")
+    assert language_model.describe(counts, 4).discount == 0.5
