@@ -4,8 +4,8 @@ The segmentations of a text form a lattice of pieces. A forward Viterbi pass giv
 from the start to every position. These scores are exact estimates for an A* search that runs
 backwards from the end, which therefore yields segmentations strictly in order of score.
 
-No piece spans the border between a word and the white space after it, so each word has a lattice of its
-own, and a word seen before is remembered. The best alternatives of a whole text change the words
+No piece spans the border between a word and the white space after it, or that between letters and most
+other characters, so each such part of a text has a lattice of its own, and one seen before is remembered. The best alternatives of a whole text change the words
 where a change costs least.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, combinations
 from operator import itemgetter
 
@@ -39,10 +39,22 @@ REMEMBERED = 400_000
 #: How pieces write a space.
 SPACE = "▁"
 
-_WORD = re.compile(" *[^ \n]+| +|\n")
 _score, _ids, _loss = itemgetter(0), itemgetter(1), itemgetter(2)
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text where no piece can span: before spaces, around line ends, and between letters and other characters.
+
+    Letters that some piece joins to another character, other than a space before them, count as other characters.
+    """
+    pairs = {pair for piece in pieces for pair in zip(piece, piece[1:]) if pair[0] != " "}
+    joined, letter = "", re.compile(r"[^\W\d_]")
+    while more := {c for pair in pairs if len(own := [c for c in pair if letter.match(c)]) == 1 for c in own}:
+        joined += "".join(sorted(more))
+        letter = re.compile(rf"[^\W\d_{re.escape(joined)}]")
+    return re.compile(rf" *{letter.pattern}+| *(?:[^\w \n]+|[\d_{re.escape(joined)}]+)+| +|\n")
+
+
 class Remembered(dict):
     """Words with their best segmentations. When full, it keeps only the later half of the words it met."""
 
@@ -74,6 +86,7 @@ class PieceLattice:
         self.n_best, self.names, self.kinds, self.remembered = n_best, names, kinds, remembered
         self.pieces = {names[i].replace(SPACE, " "): (i, -float(np.log(r + 3) + total)) for r, i in enumerate(ranked)}
         self.longest = max(map(len, self.pieces))
+        self.words = word_pattern(self.pieces)
         self.bytes = [names.index(f"<0x{b:02X}>") for b in range(256)]
         self.byte_cost = -float(np.log(len(ranked) + 3) + total) - 1
         # By character: what may follow it, and the log probability and ids of the piece that ends with it, if any.
@@ -184,7 +197,7 @@ class PieceLattice:
             return [], 0.0, []
         if self.word is None:
             self.word = Remembered(self)
-        found = _WORD.findall(" " + text)
+        found = self.words.findall(" " + text)
         words = list(map(self.word.__getitem__, found))
         ids = list(chain.from_iterable(map(_ids, words)))
         score = sum(map(_score, words))
@@ -217,16 +230,17 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-_RESULT = "ids array<int>, score double, alternatives array<struct<score:double,changes:array<struct<at:int,length:int,ids:array<int>>>>>"
+_RESULT = "ids array<int>, exact boolean, score double, alternatives array<struct<score:double,changes:array<struct<at:int,length:int,ids:array<int>>>>>"
 
 
 def encode_texts(documents: DataFrame, model_file: str | None = None, n_best: int = N_BEST, remembered: int = REMEMBERED) -> DataFrame:
     """``documents`` with its ``text`` replaced by piece ids, their score, and the next best segmentations.
 
-    Whole texts are encoded; null and empty ones have no pieces. The driver reads ``model_file``. Each Python worker
-    remembers ``remembered`` words, at about half a kilobyte each. Columns ``ids``, ``score`` and ``alternatives`` are replaced.
+    Whole texts are encoded; null and empty ones have no pieces. ``exact`` tells whether the ids decode to the text again.
+    The driver reads ``model_file``. Each Python worker remembers ``remembered`` words, at about half a kilobyte each.
+    Columns ``ids``, ``exact``, ``score`` and ``alternatives`` are replaced.
     """
-    rows = documents.drop("ids", "score", "alternatives")
+    rows = documents.drop("ids", "exact", "score", "alternatives")
     kept = [c for c in rows.columns if c != "text"]
     schema = schema_with(rows.select(kept), _RESULT)
     fetch = sent(documents.sparkSession, PieceLattice.load(model_file or default_model(), n_best, remembered))
@@ -237,12 +251,14 @@ def encode_texts(documents: DataFrame, model_file: str | None = None, n_best: in
         lattice = fetch()
         for part, texts in text_rows(batches):
             found = [lattice.encode(t.decode()) for t in texts]
+            exact = [lattice.decode(f[0]).encode() == t for f, t in zip(found, texts)]
             others = [
                 [{"score": s, "changes": [{"at": a, "length": n, "ids": list(i)} for a, n, i in changes]} for s, changes in nearest]
                 for _, _, nearest in found
             ]
-            results = [pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.float64()), pa.array(others, alternative)]
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *results], [*kept, "ids", "score", "alternatives"])
+            ids, scores = pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.float64())
+            results = [ids, pa.array(exact, pa.bool_()), scores, pa.array(others, alternative)]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *results], [*kept, "ids", "exact", "score", "alternatives"])
 
     return rows.select(*kept, "text").mapInArrow(encode, schema)
 
@@ -264,4 +280,4 @@ def decode_texts(encoded: DataFrame, model_file: str | None = None) -> DataFrame
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document as pieces, with its two next best segmentations."""
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return encode_texts(documents).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "alternatives")
+    return encode_texts(documents).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "exact", "score", "alternatives")

@@ -74,6 +74,16 @@ def test_mix_comes_near_its_targets(spark):
     assert all(abs(r["taken"] - r["target"]) <= 0.01 * r["target"] and r["most"] <= 2 for r in taken.collect())
 
 
+def test_few_texts_of_mixed_lengths_still_fill_their_source(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, "abcdef"[i % 6], None if i % 50 == 7 else "w " * int(np.exp(rng.uniform(0, 7)))) for i in range(600)]
+    sized = mixing.word_counts(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    found = mixing.choose_copies(sized, mixing.source_targets(sized))
+    assert {r["copies"] for r in found.where("size = 0").collect()} == {1}
+    taken = found.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("copies").alias("most"))
+    assert all(0 <= r["target"] - r["taken"] <= 0.01 * r["target"] and r["most"] <= 2 for r in taken.collect())
+
+
 def test_urls_follow_the_longest_rule_then_the_list(spark):
     links = ["https://a.example.org/es/x", "http://EXAMPLE.org/en/12?q", "http://x.com/en/spam.html#a", "http://www.x.com/en/spam?utm_source=b", "http://x.com/en/ham", "notorg/", None]
     pages = spark.createDataFrame(list(enumerate(links)), "page_id long, url string")
@@ -133,6 +143,18 @@ def test_segmentations_are_the_best_and_decode_exactly(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     back = pieces.decode_texts(pieces.encode_texts(documents)).collect()
     assert {r["doc_id"]: r["text"] for r in back} == {i: t or "" for i, t in enumerate(texts)}
+    assert all(r["exact"] for r in back)
+
+
+def test_words_are_cut_only_where_no_piece_spans():
+    cut = pieces.word_pattern(["ab", " a", "m²", "²)", "--", "('", " ("])
+    assert cut.findall(" ab--ab  (x)\n 12_c") == [" ab", "--", "ab", "  (", "x", ")", "\n", " 12_", "c"]
+    # A piece joins m to ², and ² to a bracket, so neither may be cut from the signs around it.
+    assert cut.findall(" a m²)b") == [" a", " m²)", "b"]
+    lattice = pieces.PieceLattice.load(pieces.default_model())
+    for piece in lattice.pieces:
+        if "\n" not in piece:
+            assert len(lattice.words.findall(piece)) == 1, piece
 
 
 def test_neighbours_reach_the_wanted_recall_and_skip_odd_vectors(spark):
