@@ -4,8 +4,8 @@ Every source gets a word budget. Whole copies of a source come first; what is le
 is filled with documents below a threshold on a hash of their id. The threshold comes from
 histograms: words are summed by hash bucket, the bucket in which the budget runs out is cut into
 finer buckets, and so on. Only that boundary bucket is looked at again. Documents of similar size
-have a threshold of their own, so the sample keeps the source's mix of sizes, and the few documents
-on the thresholds are then taken largest first as far as they fit.
+have a threshold of their own, so the sample keeps the source's mix of sizes. The few documents on the
+thresholds and those next to them are then taken largest first as far as they fit.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def choose_copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """``sized`` with source_size, target and ``copies``, the number of times each document is taken.
 
     The result depends on ids and sizes only, so reruns agree. Rows with the same id and source are
-    taken together.
+    taken together. Documents without words weigh nothing and stay once.
     """
     same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
     base = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
@@ -107,26 +107,31 @@ def choose_copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
         found = edges.select(F.col("source").alias("of"), F.col("band").alias("of_band"), F.col("edge").alias("at"))
         upper = F.shiftrightunsigned("place", BITS * (LEVELS - 1 - level))
         at_edge = rows.join(found, same("source", "of") & (F.col("band") == F.col("of_band")) & (upper == F.col("at")), "left_semi")
-    chosen = _fill(at_edge, edges)
-    edge_of = edges.select(F.col("source").alias("of"), F.col("band").alias("of_band"), "edge")
+    banded = lambda table: table.select(F.col("source").alias("of"), F.col("band").alias("of_band"), "edge")
+    in_band = same("source", "of") & (F.col("band") == F.col("of_band"))
+    above = rows.where("size > 0").join(banded(edges), in_band).where("place > edge").groupBy("source", "band").agg(F.min("place").alias("edge"))
+    near_edge = banded(edges.select("source", "band", "edge").union(above))
+    chosen = _fill(rows.where("size > 0").join(near_edge, in_band & (F.col("place") == F.col("edge")), "left_semi"), edges)
     goal_of = goals.select(F.col("source").alias("of"), "source_size", "target", "base")
     picked = chosen.select(F.col("source").alias("of"), F.col("doc_id").alias("of_id"), F.lit(1).alias("picked"))
     return (
         rows.join(goal_of, same("source", "of")).drop("of")
-        .join(edge_of, same("source", "of") & (F.col("band") == F.col("of_band")), "left").drop("of", "of_band")
+        .join(banded(edges), in_band, "left").drop("of", "of_band")
         .join(picked, same("source", "of") & same("doc_id", "of_id"), "left").drop("of", "of_id")
-        .withColumn("copies", (F.col("base") + F.when(F.col("place") < F.col("edge"), 1).otherwise(F.coalesce("picked", F.lit(0)))).cast("int"))
+        .withColumn("extra", F.when(F.col("place") < F.col("edge"), 1).otherwise(F.coalesce("picked", F.lit(0))))
+        .withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(F.col("base") + F.col("extra")).cast("int"))
         .select(*sized.columns, "source_size", "target", "copies")
     )
 
 
-def _fill(at_edge: DataFrame, edges: DataFrame) -> DataFrame:
-    """(source, doc_id) of the documents on the thresholds that still fit their source's budget, largest first.
+def _fill(near_edge: DataFrame, edges: DataFrame) -> DataFrame:
+    """(source, doc_id) of the documents near the thresholds that still fit their source's budget, largest first.
 
-    A threshold is one of 2^30 places, so there are about as many such documents as bands of sizes.
+    A threshold is one of 2^30 places, so there are about two such documents for each band of sizes. Two a band
+    halve what is left from band to band, down to the smallest documents.
     """
     budgets = edges.groupBy(F.col("source").alias("of")).agg(F.sum("budget").alias("budget"))
-    waiting = at_edge.groupBy("source", "doc_id").agg(F.sum("size").alias("size"))
+    waiting = near_edge.groupBy("source", "doc_id").agg(F.sum("size").alias("size"))
     listed = waiting.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("waiting"))
     start = F.struct(F.col("budget").alias("left"), F.expr("filter(waiting, x -> false)").alias("taken"))
 
