@@ -21,9 +21,14 @@ from segmenta.sources import versioned
 from segmenta.sources.tables import read_if_present
 
 
-def card_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+#: Size of the files that one micro-batch reads. Every batch has a fixed cost and rewrites the part of the table that it
+#: touches, so batches follow the amount of data and not the number of files.
+BYTES_PER_BATCH = 1 << 30
+
+
+def card_stream(spark: SparkSession, path: str) -> DataFrame:
     """Stream of cards from Parquet files under ``path`` (a folder or a glob), oldest files first."""
-    return (spark.readStream.schema(CARD_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(CARD_SCHEMA).option("maxBytesPerTrigger", BYTES_PER_BATCH)
             .option("latestFirst", "false").parquet(path))
 
 
