@@ -27,8 +27,14 @@ def current(spark, source, root):
     return sorted(tuple(r) for r in versioned.read_current(spark, f"{root}/table").select("player_id", "card_id").collect())
 
 
+def positions(spark, source, root):
+    streams.position_distribution(spark, source, root)
+    return [tuple(r) for r in versioned.read_current(spark, f"{root}/table").collect()]
+
+
 @pytest.mark.parametrize("job, expected", [
     (current, [(0, 0), (1, 1)]),
+    (positions, [("Attaccante", FILES - 1, 100.0)]),
 ])
 def test_small_files_share_a_batch(spark, scratch, monkeypatch, job, expected):
     source = write_cards(spark, f"{scratch}/cards")
