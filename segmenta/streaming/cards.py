@@ -83,7 +83,7 @@ def assign_cards(spark: SparkSession, source: str, root: str, centres: np.ndarra
     Cards with a missing skill go to ``root/quarantine`` with the missing skill names.
     Both tables hold one folder per micro-batch (``batch=<id>``), rewritten on replay.
     """
-    cards = card_stream(spark, source).dropDuplicates([CARD_ID])
+    cards = card_stream(spark, source).select(CARD_ID, "updated_at", *OUTFIELD_SKILLS).dropDuplicates([CARD_ID])
     centre_list = [[float(v) for v in c] for c in centres]
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 import datetime
 import os
 
+import numpy as np
 import pytest
 
 from segmenta.schema import CARD_SCHEMA
@@ -10,6 +11,7 @@ from segmenta.sources import versioned
 from segmenta.streaming import cards as streams
 
 FILES = 6
+CENTRES = np.array([[30.0] * 34, [70.0] * 34])
 
 
 def write_cards(spark, folder):
@@ -32,9 +34,15 @@ def positions(spark, source, root):
     return [tuple(r) for r in versioned.read_current(spark, f"{root}/table").collect()]
 
 
+def assigned(spark, source, root):
+    streams.assign_cards(spark, source, root, CENTRES)
+    return sorted(tuple(r) for r in spark.read.parquet(f"{root}/assigned").select("card_id", "prediction", "distance_from_center").collect())
+
+
 @pytest.mark.parametrize("job, expected", [
     (current, [(0, 0), (1, 1)]),
     (positions, [("Attaccante", FILES - 1, 100.0)]),
+    (assigned, [(n, n % 2, 3400.0) for n in range(FILES - 1)]),
 ])
 def test_small_files_share_a_batch(spark, scratch, monkeypatch, job, expected):
     source = write_cards(spark, f"{scratch}/cards")
