@@ -39,10 +39,16 @@ def assigned(spark, source, root):
     return sorted(tuple(r) for r in spark.read.parquet(f"{root}/assigned").select("card_id", "prediction", "distance_from_center").collect())
 
 
+def daily(spark, source, root):
+    streams.daily_cluster_counts(spark, source, root, CENTRES)
+    return sorted((str(r["day"]), r["prediction"], r["cards"]) for r in versioned.read_current(spark, f"{root}/table").collect())
+
+
 @pytest.mark.parametrize("job, expected", [
     (current, [(0, 0), (1, 1)]),
     (positions, [("Attaccante", FILES - 1, 100.0)]),
     (assigned, [(n, n % 2, 3400.0) for n in range(FILES - 1)]),
+    (daily, [("2025-02-01", 0, 1), ("2025-03-03", 1, 1), ("2025-04-02", 0, 1), ("2025-05-02", 1, 1), ("2025-06-01", 0, 1)]),
 ])
 def test_small_files_share_a_batch(spark, scratch, monkeypatch, job, expected):
     source = write_cards(spark, f"{scratch}/cards")
