@@ -182,3 +182,15 @@ def test_sums_from_many_partitions_are_added_in_a_tree(spark, monkeypatch):
     for k in (3, 5):
         assert np.array_equal(whole[k].centres, spread[k].centres) and np.array_equal(whole[k].sizes, spread[k].sizes)
         assert np.isclose(whole[k].wss, spread[k].wss)
+
+
+def test_passes_read_packed_blocks_that_keep_every_value(spark):
+    values = {"small": [0.0, 99.0, 7.0], "signed": [-5.0, 300.0, 7.0], "large": [1e6, 5.0, -3.0], "real": [0.1, 1e12, -2.5]}
+    for numbers in values.values():
+        df = spark.createDataFrame([(v, v + 1) for v in numbers * 1_000], "a double, b double").coalesce(1)
+        blocks = km.prepare(df, ["a", "b"])
+        batches = blocks.coalesce(1).toArrow().to_batches()
+        assert blocks.count() < 10
+        x = np.vstack(list(km._blocks(batches, 2)))
+        assert np.array_equal(np.sort(x[:, 0]), np.sort(numbers * 1_000)) and np.array_equal(x[:, 1], x[:, 0] + 1)
+        blocks.unpersist()
